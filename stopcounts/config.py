@@ -94,3 +94,13 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 def ensure_dir(path: str) -> None:
     if is_local_fs(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Persist a table that several branches of one job read (memory, spilling to disk).
+
+    Lost blocks are recomputed from lineage, so this survives executor loss.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -52,12 +52,13 @@ def sum_to_stop(clean_daily: DataFrame) -> DataFrame:
     """One row per dataset, stop key and service date with each measure summed.
 
     Sums ignore nulls and are null when all inputs are null; ``source_rows``
-    counts the rows summed.
+    counts the rows summed.  The day type depends on the date alone, so it is
+    a grouping key and the whole aggregate stays a hash aggregate.
     """
     return (
         with_stop_key(clean_daily)
-        .groupBy("dataset_id", "stop_key", "service_date")
-        .agg(F.max("day_type").alias("day_type"), *_sums(), F.count(F.lit(1)).alias("source_rows"))
+        .groupBy("dataset_id", "stop_key", "service_date", "day_type")
+        .agg(*_sums(), F.count(F.lit(1)).alias("source_rows"))
         .select("dataset_id", "stop_key", "service_date", "day_type", *MEASURES, "source_rows")
     )
 

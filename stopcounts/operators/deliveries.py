@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopcounts.config import BROADCAST_ROW_LIMIT
 from stopcounts.functions.keys import hex_key, json_array
 
 FILE_KEYS = ("dataset_name", "src_file")
@@ -41,7 +42,7 @@ def file_key(dataset_name, src_file):
     return F.concat(F.lit("f"), hex_key(json_array(dataset_name, src_file)))
 
 
-def merge_deliveries(spark: SparkSession, target: str, batch: DataFrame, exists: bool) -> int:
+def merge_deliveries(spark: SparkSession, target: str, batch: DataFrame, exists: bool, prepare=None) -> int:
     """Upsert a batch of deliveries into the stored table at ``target``.
 
     The table is partitioned by ``file_key``.  For every file in ``batch``,
@@ -49,13 +50,16 @@ def merge_deliveries(spark: SparkSession, target: str, batch: DataFrame, exists:
     it is newer than what is stored; older or repeated deliveries change
     nothing, so the result depends only on ``loaded_at`` and reapplying a
     delivery is a no-op.  Only the replaced files' partitions are rewritten
-    (dynamic partition overwrite).  Returns the number of files replaced.
+    (dynamic partition overwrite).  ``prepare`` may transform the replacing
+    rows (for example validate and clean them) as long as it keeps
+    ``file_key`` and ``loaded_at`` and every file keeps at least one row.
+    Returns the number of files replaced.
     """
     rows = current_rows(batch).withColumn("file_key", file_key(F.col("dataset_name"), F.col("src_file")))
     incoming = rows.select("file_key", "loaded_at").distinct()
     if exists:
         stored = (
-            spark.read.schema(rows.schema).parquet(target)
+            spark.read.parquet(target).select("file_key", "loaded_at")
             .groupBy("file_key").agg(F.max("loaded_at").alias("stored_at"))
         )
         newer = (
@@ -65,17 +69,19 @@ def merge_deliveries(spark: SparkSession, target: str, batch: DataFrame, exists:
         )
     else:
         newer = incoming
-    newer = newer.cache()
+    newer = newer.checkpoint()
     replaced = newer.count()
     if replaced:
-        out = rows.join(newer, ["file_key", "loaded_at"], "left_semi")
+        files = F.broadcast(newer) if replaced <= BROADCAST_ROW_LIMIT else newer
+        out = rows.join(files, ["file_key", "loaded_at"], "left_semi")
+        if prepare is not None:
+            out = prepare(out)
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_key")
             .parquet(target)
         )
-    newer.unpersist()
     return replaced
 
 

@@ -49,7 +49,7 @@ TAP_COLUMNS = (
 def clean_coordinates(df: DataFrame, lat: str = "stop_lat", lon: str = "stop_lon") -> DataFrame:
     """Null both coordinates when either is null or both are 0."""
     bad = F.col(lat).isNull() | F.col(lon).isNull() | ((F.col(lat) == 0) & (F.col(lon) == 0))
-    return df.withColumn(lat, F.when(~bad, F.col(lat))).withColumn(lon, F.when(~bad, F.col(lon)))
+    return df.withColumns({lat: F.when(~bad, F.col(lat)), lon: F.when(~bad, F.col(lon))})
 
 
 def clean_stop_fields(df: DataFrame, id_col: str = "stop_id", name_col: str = "stop_name") -> DataFrame:
@@ -57,17 +57,12 @@ def clean_stop_fields(df: DataFrame, id_col: str = "stop_id", name_col: str = "s
 
     Adds ``_id_from_label``: true when the ID came out of the name.
     """
-    df = df.withColumn("_sid", text.clean_text(F.col(id_col))).withColumn("_snm", text.clean_text(F.col(name_col)))
+    df = df.withColumns({"_sid": text.clean_text(F.col(id_col)), "_snm": text.clean_text(F.col(name_col))})
     from_label = F.col("_sid").isNull() & text.has_bracket_id(F.col("_snm")).eqNullSafe(True)
-    df = (
-        df.withColumn("_id_from_label", from_label)
-        .withColumn(id_col, F.when(F.col("_id_from_label"), text.bracket_id(F.col("_snm"))).otherwise(F.col("_sid")))
-        .withColumn(
-            name_col,
-            F.when(F.col("_id_from_label"), F.nullif(text.bracket_base(F.col("_snm")), F.lit(""))).otherwise(F.col("_snm")),
-        )
-        .drop("_sid", "_snm")
-    )
+    df = df.withColumn("_id_from_label", from_label).withColumns({
+        id_col: F.when(F.col("_id_from_label"), text.bracket_id(F.col("_snm"))).otherwise(F.col("_sid")),
+        name_col: F.when(F.col("_id_from_label"), F.nullif(text.bracket_base(F.col("_snm")), F.lit(""))).otherwise(F.col("_snm")),
+    }).drop("_sid", "_snm")
     return clean_coordinates(df)
 
 
@@ -143,11 +138,9 @@ def ingest_period_counts(period_counts: DataFrame, registry: DataFrame) -> DataF
     rows = _registered(current_rows(period_counts), registry, "inner", ("reporting_unit", "ridership_measure"))
     start, end = _period_bounds(F.col("reporting_unit"), F.col("period_date"), F.col("period_start"), F.col("period_end"))
     rows = (
-        rows.withColumn("start_date", start)
-        .withColumn("end_date", end)
+        rows.withColumns({"start_date": start, "end_date": end})
         .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date")))
-        .withColumn("day_type", cal.period_day_type(F.col("day_type")))
-        .withColumn("measure", F.col("ridership_measure"))
+        .withColumns({"day_type": cal.period_day_type(F.col("day_type")), "measure": F.col("ridership_measure")})
     )
     rows = clean_stop_fields(rows).select(*PERIOD_COLUMNS, "_id_from_label")
     return drop_label_twins(rows, PERIOD_COLUMNS)

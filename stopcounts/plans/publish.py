@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -47,14 +45,7 @@ def staged_inputs(spark: SparkSession, t: Inputs) -> rel.Standardized:
     tables instead of recomputing the deduplication shuffles.
     """
     s = rel.standardize(t)
-    return replace(
-        s,
-        daily=config.materialize(s.daily, spark, "daily"),
-        periods=config.materialize(s.periods, spark, "periods"),
-        wide=config.materialize(s.wide, spark, "wide"),
-        taps=config.materialize(s.taps, spark, "taps"),
-        features=config.materialize(s.features, spark, "features"),
-    )
+    return rel.Standardized(t, {name: config.materialize(getattr(s, name), spark, name) for name in s.SHAPES})
 
 
 def publish_release(spark: SparkSession, t: Inputs, root: str) -> dict[str, DataFrame]:

@@ -505,3 +505,42 @@ def publish_release_copy(spark: SparkSession, folder: str) -> DataFrame:
     root = config.output_path(spark, "release")
     publish_release(spark, Inputs(spark, folder), root)
     return copy(spark, f"{root}/parquet", config.output_path(spark, "public", "release_csv"), "csv")
+
+
+# ---------------------------------------------------------------- geometry exports
+
+def _publish_geoparquet(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    from stopcounts.sinks import versions
+    from stopcounts.sinks.geoparquet import with_wkb, write_geoparquet
+
+    version, folder = versions.new_version(root)
+    out = with_wkb(df)
+    write_geoparquet(out, folder)
+    versions.set_current(spark, root, version)
+    return spark.read.schema(out.schema).parquet(versions.current_folder(spark, root)).select(*out.columns)
+
+
+def export_stops_geoparquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Dataset feed stops stored as GeoParquet (WKB points, EPSG:4326) and read back."""
+    return _publish_geoparquet(spark, _feed(Inputs(spark, folder)), config.output_path(spark, "exports", "stops_geoparquet"))
+
+
+def release_geoparquet(spark: SparkSession, folder: str) -> DataFrame:
+    """The stop-level release published as GeoParquet and read back."""
+    from stopcounts.plans.publish import publish_release
+
+    root = config.output_path(spark, "release")
+    table = publish_release(spark, Inputs(spark, folder), root)["release"]
+    return _publish_geoparquet(spark, table, f"{root}/geoparquet")
+
+
+def export_stops_geojson(spark: SparkSession, folder: str, kind: str = "geojsonl") -> DataFrame:
+    """Dataset feed stops written as GeoJSON of ``kind`` and read back feature by feature."""
+    from stopcounts.sinks.geojson import write_geojson
+    from stopcounts.sources.geojson import feature_columns, parse_features, read_geojson
+
+    path = config.output_path(spark, "exports", f"stops_{kind}")
+    write_geojson(_feed(Inputs(spark, folder)), path, kind, properties=["dataset_id", "stop_id", "stop_name"])
+    feats = parse_features(read_geojson(spark, path, kind))
+    cols = feature_columns(feats, {"dataset_id": "string", "stop_id": "string", "stop_name": "string"})
+    return cols.select("dataset_id", "stop_id", "stop_name", "lon", "lat")

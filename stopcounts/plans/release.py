@@ -14,11 +14,10 @@ Plan, for every input shape at once:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopcounts import config
 from stopcounts.functions import calendar as cal
 from stopcounts.functions.keys import dataset_id as dataset_key
 from stopcounts.functions.keys import record_id
@@ -47,32 +46,66 @@ METADATA_COLUMNS = (
 )
 
 
-@dataclass
 class Standardized:
-    """Standardised rows of every input shape of one run."""
+    """Standardised rows of every input shape of one run, built on first use.
+
+    ``overrides`` replaces a shape by an already stored table (see
+    :func:`stopcounts.plans.publish.staged_inputs`).
+    """
+
+    SHAPES = ("daily", "periods", "wide", "taps", "features")
+
+    def __init__(self, t: Inputs, overrides: dict | None = None):
+        self.inputs = t
+        self._frames = dict(overrides or {})
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = build()
+        return self._frames[name]
+
+    @property
+    def registry(self) -> DataFrame:
+        return self.inputs.registry
+
+    @property
+    def holidays(self) -> DataFrame:
+        return self.inputs.holidays
 
-    daily: DataFrame
-    periods: DataFrame
-    wide: DataFrame
-    taps: DataFrame
-    features: DataFrame
-    registry: DataFrame
-    holidays: DataFrame
-    feed: DataFrame
+    @property
+    def daily(self) -> DataFrame:
+        t = self.inputs
+        return self._get("daily", lambda: std.clean_daily_counts(t.stop_day_counts, t.registry, t.holidays))
+
+    @property
+    def periods(self) -> DataFrame:
+        t = self.inputs
+        return self._get("periods", lambda: std.ingest_period_counts(t.period_counts, t.registry))
+
+    @property
+    def wide(self) -> DataFrame:
+        t = self.inputs
+        return self._get("wide", lambda: std.ingest_wide_averages(t.wide_stop_averages, t.registry))
+
+    @property
+    def taps(self) -> DataFrame:
+        t = self.inputs
+        return self._get("taps", lambda: std.ingest_fare_taps(t.fare_taps, t.registry))
+
+    @property
+    def features(self) -> DataFrame:
+        t = self.inputs
+        return self._get("features", lambda: feat.feature_rows(t.stop_features, t.registry))
+
+    @property
+    def feed(self) -> DataFrame:
+        t = self.inputs
+        return self._get("feed", lambda: enrich.select_feed_snapshot(t.registry, t.feed_stops))
 
 
 def standardize(t: Inputs) -> Standardized:
-    """Standardise every input table of ``t`` (lazy)."""
-    return Standardized(
-        daily=std.clean_daily_counts(t.stop_day_counts, t.registry, t.holidays),
-        periods=std.ingest_period_counts(t.period_counts, t.registry),
-        wide=std.ingest_wide_averages(t.wide_stop_averages, t.registry),
-        taps=std.ingest_fare_taps(t.fare_taps, t.registry),
-        features=feat.feature_rows(t.stop_features, t.registry),
-        registry=t.registry,
-        holidays=t.holidays,
-        feed=enrich.select_feed_snapshot(t.registry, t.feed_stops),
-    )
+    """Standardised views of every input table of ``t`` (lazy)."""
+    return Standardized(t)
 
 
 def all_stop_rows(s: Standardized, with_features: bool = True) -> DataFrame:
@@ -95,8 +128,7 @@ def _to_final(df: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _resum_days(stop_days: DataFrame) -> DataFrame:
-    return stop_days.groupBy("dataset_id", "stop_key", "service_date").agg(
-        F.max("day_type").alias("day_type"),
+    return stop_days.groupBy("dataset_id", "stop_key", "service_date", "day_type").agg(
         *[F.sum(m).alias(m) for m in agg.MEASURES],
     )
 
@@ -143,7 +175,7 @@ def stop_ridership_release(s: Standardized, resolved: DataFrame | None = None) -
 def latest_fiscal_year_slice(s: Standardized) -> DataFrame:
     """Average daily boardings and alightings per stop and day type in each daily
     dataset's latest fiscal year, with the feed's name and coordinates for ID keys."""
-    days = agg.sum_to_stop(s.daily).withColumn("start_date", cal.fiscal_year_start(F.col("service_date")))
+    days = config.reuse(agg.sum_to_stop(s.daily).withColumn("start_date", cal.fiscal_year_start(F.col("service_date"))))
     latest = agg.per_dataset(days.groupBy("dataset_id").agg(F.max("start_date").alias("start_date")))
     in_year = days.join(latest, ["dataset_id", "start_date"], "left_semi")
     avgs = in_year.groupBy("dataset_id", "stop_key", "day_type", "start_date").agg(

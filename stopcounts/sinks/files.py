@@ -25,6 +25,12 @@ def filesystem(path: str):
     return pafs.FileSystem.from_uri(path)
 
 
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists at ``path``."""
+    fs, p = filesystem(path)
+    return fs.get_file_info(p).type != pafs.FileType.NotFound
+
+
 def write_parquet(df: DataFrame, path: str, partition_by=(), mode: str = "overwrite") -> None:
     """Store ``df`` as Parquet, replacing the whole table (or appending with ``mode``)."""
     writer = df.write.mode(mode).option("partitionOverwriteMode", "static")

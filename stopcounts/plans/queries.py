@@ -544,3 +544,46 @@ def export_stops_geojson(spark: SparkSession, folder: str, kind: str = "geojsonl
     feats = parse_features(read_geojson(spark, path, kind))
     cols = feature_columns(feats, {"dataset_id": "string", "stop_id": "string", "stop_name": "string"})
     return cols.select("dataset_id", "stop_id", "stop_name", "lon", "lat")
+
+
+# ---------------------------------------------------------------- stored-table maintenance
+
+# Deliveries loaded before this moment form the first write of the clean table.
+FIRST_LOAD_CUTOFF = dt.datetime(2025, 1, 1)
+
+
+def replace_dataset_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean table of early deliveries, then the largest dataset's partition rebuilt from all rows.
+
+    Only that dataset's partition is rewritten (dynamic partition overwrite);
+    every other partition keeps its files.  Returns the stored table.
+    """
+    from stopcounts.sinks.files import read_table, replace_partitions, write_parquet
+
+    t = Inputs(spark, folder)
+    path = config.output_path(spark, "clean_daily_counts_by_dataset")
+    counts = t.stop_day_counts
+    first = std.clean_daily_counts(counts.where(F.col("loaded_at") < F.lit(FIRST_LOAD_CUTOFF)), t.registry, t.holidays)
+    write_parquet(first, path, ["dataset_id"])
+    largest = (
+        counts.groupBy("dataset_name").agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.col("n").desc(), F.col("dataset_name")).first()["dataset_name"]
+    )
+    rebuilt = std.clean_daily_counts(counts, t.registry, t.holidays).where(F.col("dataset_name") == largest)
+    replace_partitions(rebuilt, path, ["dataset_id"])
+    return read_table(spark, path, first.schema)
+
+
+def export_agency_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The release's stops as one zipped point shapefile per organisation; returns the manifest."""
+    from stopcounts.plans.publish import publish_release
+    from stopcounts.sinks import versions
+    from stopcounts.sinks.shapefile import write_shapefiles
+
+    root = config.output_path(spark, "release")
+    table = publish_release(spark, Inputs(spark, folder), root)["release"]
+    version, target = versions.new_version(f"{root}/shapefiles")
+    manifest = write_shapefiles(table.where(F.col("stop_lat").isNotNull() & F.col("stop_lon").isNotNull()),
+                                target, "organization_name")
+    versions.set_current(spark, f"{root}/shapefiles", version)
+    return manifest

@@ -2,8 +2,8 @@
 IDs written inside labels, and snake-case column names.
 
 Everything is a Spark column expression except Unicode normalisation, which
-Spark SQL lacks; it runs as an Arrow-batched UDF backed by Arrow's C++
-normaliser, so no per-row Python is involved.
+Spark SQL lacks; it runs as an Arrow-batched UDF in which only the non-ASCII
+values of each batch reach Python's ``unicodedata``.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Leading and trailing white space (Unicode-aware).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -24,9 +25,16 @@ SNAKE_TO_UNDERSCORE = " &().-/"
 SNAKE_DROPPED = "\"'"
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _nfc(values: pa.Array) -> pa.Array:
-    return pc.utf8_normalize(values, form="NFC")
+    import unicodedata
+
+    non_ascii = pc.invert(pc.fill_null(pc.string_is_ascii(values), True))
+    if not pc.any(non_ascii).as_py():
+        return values
+    subset = pc.filter(values, non_ascii).to_pylist()
+    fixed = pa.array([unicodedata.normalize("NFC", v) for v in subset], pa.string())
+    return pc.replace_with_mask(values, non_ascii, fixed)
 
 
 def nfc(col: Column) -> Column:

@@ -100,12 +100,12 @@ def feed_snapshot_changes(feed_stops: DataFrame, moved_m: float = MOVED_M) -> Da
     pairs = snaps.withColumn("to_date", F.lead("snapshot_date").over(w)).where(F.col("to_date").isNotNull()).withColumnRenamed(
         "snapshot_date", "from_date"
     )
-    old = stops.join(pairs, (stops["gtfs_dataset_name"] == pairs["gtfs_dataset_name"]) & (stops["snapshot_date"] == pairs["from_date"])).select(
-        stops["gtfs_dataset_name"], "from_date", "to_date", "stop_id",
+    old = stops.withColumnRenamed("snapshot_date", "from_date").join(pairs, ["gtfs_dataset_name", "from_date"]).select(
+        "gtfs_dataset_name", "from_date", "to_date", "stop_id",
         F.col("stop_name").alias("old_name"), F.col("stop_lat").alias("old_lat"), F.col("stop_lon").alias("old_lon"),
     )
-    new = stops.join(pairs, (stops["gtfs_dataset_name"] == pairs["gtfs_dataset_name"]) & (stops["snapshot_date"] == pairs["to_date"])).select(
-        stops["gtfs_dataset_name"], "from_date", "to_date", "stop_id",
+    new = stops.withColumnRenamed("snapshot_date", "to_date").join(pairs, ["gtfs_dataset_name", "to_date"]).select(
+        "gtfs_dataset_name", "from_date", "to_date", "stop_id",
         F.col("stop_name").alias("new_name"), F.col("stop_lat").alias("new_lat"), F.col("stop_lon").alias("new_lon"),
     )
     both = old.join(new, ["gtfs_dataset_name", "from_date", "to_date", "stop_id"], "full_outer")

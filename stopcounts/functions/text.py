@@ -1,20 +1,17 @@
 """Text cleaning of agency labels: trimming, Unicode NFC, stop-name keys,
 IDs written inside labels, and snake-case column names.
 
-Everything is a Spark column expression except Unicode normalisation, which
-Spark SQL lacks; it runs as an Arrow-batched UDF in which only the non-ASCII
-values of each batch reach Python's ``unicodedata``.
+Everything is a Spark column expression.  Unicode normalisation, which Spark
+SQL lacks as a function, calls the ICU library bundled with Spark through
+``java_method``, so it runs inside the JVM like the rest.
 """
 
 from __future__ import annotations
 
 import re
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Leading and trailing white space (Unicode-aware).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -25,21 +22,15 @@ SNAKE_TO_UNDERSCORE = " &().-/"
 SNAKE_DROPPED = "\"'"
 
 
-@F.arrow_udf(StringType())
-def _nfc(values: pa.Array) -> pa.Array:
-    import unicodedata
-
-    non_ascii = pc.invert(pc.fill_null(pc.string_is_ascii(values), True))
-    if not pc.any(non_ascii).as_py():
-        return values
-    subset = pc.filter(values, non_ascii).to_pylist()
-    fixed = pa.array([unicodedata.normalize("NFC", v) for v in subset], pa.string())
-    return pc.replace_with_mask(values, non_ascii, fixed)
+# Spark 4 ships ICU4J (it backs string collations); its static composer gives
+# Unicode NFC, called through ``java_method`` so normalisation stays in the JVM.
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
 def nfc(col: Column) -> Column:
-    """Unicode NFC form of a string column (composed accents)."""
-    return _nfc(col)
+    """Unicode NFC form of a string column (composed accents); null stays null."""
+    composed = F.call_function("java_method", F.lit(_ICU_NORMALIZER), F.lit("compose"), col, F.lit(False))
+    return F.when(col.isNotNull(), composed)
 
 
 def trim_space(col: Column) -> Column:

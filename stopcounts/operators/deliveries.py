@@ -34,7 +34,7 @@ def current_rows(df: DataFrame, file_keys=FILE_KEYS, loaded_col: str = "loaded_a
     adaptive execution when small, a skew-aware shuffle join otherwise).
     """
     latest = latest_deliveries(df, file_keys, loaded_col)
-    return df.distinct().join(latest, [*file_keys, loaded_col], "left_semi")
+    return df.distinct().join(latest, [*file_keys, loaded_col], "left_semi").select(*df.columns)
 
 
 def file_key(dataset_name, src_file):

@@ -3,7 +3,8 @@
 Feature text is built by Spark (``to_json`` with nulls kept), so both forms
 are plain text writes.  For FeatureCollections each partition becomes one
 file: an Arrow pass adds the opening line, the separating commas and the
-closing line around the partition's features, streaming batch by batch.
+closing line around the partition's features, streaming batch by batch; an
+empty partition still gives a valid, empty collection.
 """
 
 from __future__ import annotations
@@ -43,8 +44,8 @@ def _frame_collections(batches):
             lines.append(("" if first else ",") + v)
             first = False
         yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], ["value"])
-    if not first:
-        yield pa.RecordBatch.from_arrays([pa.array(["]}"], pa.string())], ["value"])
+    closing = "]}" if not first else '{"type":"FeatureCollection","features":[]}'
+    yield pa.RecordBatch.from_arrays([pa.array([closing], pa.string())], ["value"])
 
 
 def write_geojson(df: DataFrame, path: str, kind: str, lon: str = "stop_lon", lat: str = "stop_lat",

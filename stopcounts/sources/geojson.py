@@ -78,7 +78,7 @@ def read_geojson(spark: SparkSession, path: str, kind: str = "geojson") -> DataF
         )
         return lines.where(F.length(feature_body(F.col("body"))) > 0)
     if kind == "geojson":
-        files = spark.read.option("wholetext", True).text(path).select(
+        files = spark.read.text(path, wholetext=True).select(
             F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("_doc")
         )
         feats = files.select(

@@ -161,8 +161,9 @@ def workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> Data
 
 def _header_order(cells: DataFrame) -> list[str]:
     """Distinct header names in order of first appearance (a small driver-side list)."""
-    entries = cells.select(F.posexplode(F.map_keys("cells")).alias("pos", "name"))
-    rows = entries.groupBy("name").agg(F.min("pos").alias("pos")).orderBy("pos", "name").collect()
+    entries = cells.select("file_path", F.posexplode(F.map_keys("cells")).alias("pos", "name"))
+    first = entries.groupBy("name").agg(F.min(F.struct("file_path", "pos")).alias("first"))
+    rows = first.orderBy(F.col("first.file_path"), F.col("first.pos"), F.col("name")).collect()
     return [r["name"] for r in rows]
 
 

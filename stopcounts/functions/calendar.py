@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopcounts.functions.text import WHITESPACE
+
 SATURDAY = 5
 SUNDAY = 6
 FISCAL_YEAR_START_MONTH = 7
@@ -115,6 +117,6 @@ PERIOD_DAY_TYPE_LABELS = {
 
 def period_day_type(label: Column) -> Column:
     """Normalised day type of a period row's raw label; a missing label means ``all``."""
-    key = F.lower(F.regexp_replace(label, r"(?U)^\s+|\s+$", ""))
+    key = F.lower(F.trim(label, F.lit(WHITESPACE)))
     mapping = F.create_map(*[F.lit(x) for kv in PERIOD_DAY_TYPE_LABELS.items() for x in kv])
     return F.when(label.isNull(), F.lit("all")).otherwise(F.coalesce(mapping[key], key))

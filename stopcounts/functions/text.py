@@ -13,8 +13,11 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space (Unicode-aware).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Characters treated as white space: every character below U+3001 that Python's
+# str.isspace accepts (ASCII and Unicode spaces, line and record separators).
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+# A run of white space, as a Java regex character class.
+_SPACE_RUN = "[" + "".join(f"\\u{ord(ch):04x}" for ch in WHITESPACE) + "]+"
 # A label ending in "[text]" where the text holds no bracket.
 _BRACKET_ID = r"(?s)^(.*)\[([^\[\]]*)\]$"
 # Characters that become "_" and characters that are dropped in column names.
@@ -34,7 +37,8 @@ def nfc(col: Column) -> Column:
 
 
 def trim_space(col: Column) -> Column:
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """``col`` without leading and trailing white space."""
+    return F.trim(col, F.lit(WHITESPACE))
 
 
 def clean_text(col: Column) -> Column:
@@ -47,24 +51,34 @@ def name_key(col: Column) -> Column:
 
     Apply to text that is already NFC to avoid normalising twice.
     """
-    return trim_space(F.regexp_replace(F.lower(col), r"(?U)\s+", " "))
+    return F.regexp_replace(trim_space(F.lower(col)), _SPACE_RUN, " ")
+
+
+def _bracketed(t: Column) -> Column:
+    """Whether already-trimmed text ends in ``[ID]``; the regex runs only on text ending in ``]``."""
+    return F.when(t.endswith("]"), t.rlike(_BRACKET_ID)).otherwise(F.lit(False))
+
+
+def bracket_id_of_trimmed(t: Column) -> Column:
+    return F.when(_bracketed(t), F.nullif(trim_space(F.regexp_extract(t, _BRACKET_ID, 2)), F.lit("")))
+
+
+def bracket_base_of_trimmed(t: Column) -> Column:
+    return F.when(_bracketed(t), trim_space(F.regexp_extract(t, _BRACKET_ID, 1))).otherwise(t)
 
 
 def bracket_id(label: Column) -> Column:
     """The trimmed ID inside a trailing ``[ID]`` of the trimmed label, else null."""
-    inner = F.regexp_extract(trim_space(label), _BRACKET_ID, 2)
-    has = trim_space(label).rlike(_BRACKET_ID)
-    return F.when(has, F.nullif(trim_space(inner), F.lit("")))
+    return bracket_id_of_trimmed(trim_space(label))
 
 
 def bracket_base(label: Column) -> Column:
     """The trimmed label without a trailing ``[ID]``."""
-    t = trim_space(label)
-    return F.when(t.rlike(_BRACKET_ID), trim_space(F.regexp_extract(t, _BRACKET_ID, 1))).otherwise(t)
+    return bracket_base_of_trimmed(trim_space(label))
 
 
 def has_bracket_id(label: Column) -> Column:
-    return trim_space(label).rlike(_BRACKET_ID)
+    return _bracketed(trim_space(label))
 
 
 def snake_case(col: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopcounts.functions.text import snake_case
+from stopcounts.functions.text import snake_case, trim_space
 
 RECORD_SEPARATOR = "\u001e"
 
@@ -24,7 +24,7 @@ FEATURE_SCHEMA = (
 def feature_body(line: Column) -> Column:
     """The JSON text of a line: one leading record separator removed, then trimmed."""
     no_rs = F.regexp_replace(line, "^" + RECORD_SEPARATOR, "")
-    return F.regexp_replace(no_rs, r"(?U)^\s+|\s+$", "")
+    return trim_space(no_rs)
 
 
 def parse_features(df: DataFrame, body_col: str = "body") -> DataFrame:

@@ -39,10 +39,11 @@ METADATA_SCHEMA = _schema(
 
 
 def staged_inputs(spark: SparkSession, t: Inputs) -> rel.Standardized:
-    """Standardise every shape once and store each result in the shared folder.
+    """Standardise every shape once and store it as a table in the shared folder.
 
-    Later steps (stop resolution, averages, profiles) all read these stored
-    tables instead of recomputing the deduplication shuffles.
+    Later steps (stop resolution, averages, profiles) read these stored tables
+    instead of recomputing the deduplication shuffles, and their plans start
+    from a plain Parquet scan.
     """
     s = rel.standardize(t)
     return rel.Standardized(t, {name: config.materialize(getattr(s, name), spark, name) for name in s.SHAPES})

@@ -126,7 +126,12 @@ def dedupe_stop_labels(spark: SparkSession, folder: str) -> DataFrame:
 def clean_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Clean daily table, stored partitioned by dataset, with its quarantine beside it."""
     t = Inputs(spark, folder)
-    clean, rejected = std.split_daily_counts(t.stop_day_counts, t.registry, t.holidays)
+    from stopcounts.operators.deliveries import current_rows
+
+    checked = std.check_daily_rows(current_rows(t.stop_day_counts), t.registry, t.holidays)
+    checked = config.materialize(checked.select(*std.CLEAN_DAILY_COLUMNS, "loaded_at", "reason"), spark, "checked_daily")
+    rejected = checked.where(F.col("reason").isNotNull()).select(*std.QUARANTINE_COLUMNS)
+    clean = checked.where(F.col("reason").isNull()).select(*std.CLEAN_DAILY_COLUMNS)
     _write_read(rejected, spark, config.output_path(spark, "quarantine_daily_counts"))
     return _write_read(clean, spark, config.output_path(spark, "clean_daily_counts"), ("dataset_id",))
 
@@ -462,10 +467,11 @@ def stop_ridership_release(spark: SparkSession, folder: str) -> DataFrame:
 
 def metadata_release(spark: SparkSession, folder: str) -> DataFrame:
     """The 25-column dataset metadata table."""
-    from stopcounts.plans.release import metadata_release as metadata, standardize
+    from stopcounts.plans.publish import staged_inputs
+    from stopcounts.plans.release import metadata_release as metadata
 
     t = Inputs(spark, folder)
-    return metadata(t, standardize(t))
+    return metadata(t, staged_inputs(spark, t))
 
 
 def latest_fiscal_year_slice(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,8 @@ def days_in_period(periods: DataFrame, holidays: DataFrame) -> DataFrame:
     """Day counts of each distinct (period_start, period_end); null when reversed.
 
     Weekday counts are closed-form.  Holidays are counted with a range join
-    against the holiday calendar, a small fixed dimension that is broadcast.
+    against the holiday calendar, a small fixed dimension (broadcast when the
+    caller's size check allowed it).
     """
     p = (
         periods.select("period_start", "period_end")
@@ -56,7 +57,7 @@ def days_in_period(periods: DataFrame, holidays: DataFrame) -> DataFrame:
     )
     hol = holidays.select(F.col("holiday_date"))
     in_period = (
-        p.join(F.broadcast(hol), (F.col("holiday_date") >= s) & (F.col("holiday_date") <= e))
+        p.join(hol, (F.col("holiday_date") >= s) & (F.col("holiday_date") <= e))
         .groupBy("period_start", "period_end")
         .agg(F.count_distinct("holiday_date").alias("holidays"))
     )

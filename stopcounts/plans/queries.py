@@ -593,3 +593,17 @@ def export_agency_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
                                 target, "organization_name")
     versions.set_current(spark, f"{root}/shapefiles", version)
     return manifest
+
+
+# ---------------------------------------------------------------- further reports
+
+def fiscal_year_stop_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Average daily stop activity per fiscal year (1 July to 30 June) and day type from daily records."""
+    return agg.fiscal_year_stop_averages(_stop_days(Inputs(spark, folder)))
+
+
+def geojson_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per GeoJSON submission file: lines read and lines rejected as unreadable or not a Feature."""
+    from stopcounts.sources.geojson import parse_features, rejected_lines
+
+    return rejected_lines(parse_features(Inputs(spark, folder).stop_features))

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 # A run of white space, as a Java regex character class.
 _SPACE_RUN = "[" + "".join(f"\\u{ord(ch):04x}" for ch in WHITESPACE) + "]+"
+# White space other than the plain space; text without it and without double
+# spaces needs no collapsing.
+_NON_SPACE_WHITESPACE = WHITESPACE.replace(" ", "")
 # A label ending in "[text]" where the text holds no bracket.
 _BRACKET_ID = r"(?s)^(.*)\[([^\[\]]*)\]$"
 # Characters that become "_" and characters that are dropped in column names.
@@ -30,10 +33,18 @@ SNAKE_DROPPED = "\"'"
 _ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
+def is_ascii(col: Column) -> Column:
+    """Whether the text is pure ASCII (one byte per character), a cheap compiled test."""
+    return F.octet_length(col) == F.length(col)
+
+
 def nfc(col: Column) -> Column:
-    """Unicode NFC form of a string column (composed accents); null stays null."""
+    """Unicode NFC form of a string column (composed accents); null stays null.
+
+    ASCII text is already in NFC, so only other text reaches the ICU call.
+    """
     composed = F.call_function("java_method", F.lit(_ICU_NORMALIZER), F.lit("compose"), col, F.lit(False))
-    return F.when(col.isNotNull(), composed)
+    return F.when(col.isNull() | is_ascii(col), col).otherwise(composed)
 
 
 def trim_space(col: Column) -> Column:
@@ -51,7 +62,9 @@ def name_key(col: Column) -> Column:
 
     Apply to text that is already NFC to avoid normalising twice.
     """
-    return F.regexp_replace(trim_space(F.lower(col)), _SPACE_RUN, " ")
+    t = trim_space(F.lower(col))
+    only_single_spaces = (F.instr(t, "  ") == 0) & (F.length(F.translate(t, _NON_SPACE_WHITESPACE, "")) == F.length(t))
+    return F.when(only_single_spaces, t).otherwise(F.regexp_replace(t, _SPACE_RUN, " "))
 
 
 def _bracketed(t: Column) -> Column:

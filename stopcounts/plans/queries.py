@@ -483,11 +483,12 @@ def latest_fiscal_year_slice(spark: SparkSession, folder: str) -> DataFrame:
 
 def agency_day_type_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Released stop averages summed per dataset and day type."""
+    from stopcounts.plans.publish import staged_inputs
     from stopcounts.plans.release import agency_day_type_totals as totals
-    from stopcounts.plans.release import standardize
     from stopcounts.plans.release import stop_ridership_release as release
 
-    return totals(release(standardize(Inputs(spark, folder))))
+    t = Inputs(spark, folder)
+    return totals(release(staged_inputs(spark, t)))
 
 
 def ingest_geojson_stops(spark: SparkSession, folder: str) -> DataFrame:

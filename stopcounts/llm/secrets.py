@@ -28,7 +28,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "tagged")
 
-SAMPLE = 2000  # documents with digits that the model learns from
+SAMPLE = 500  # documents with digits that the model learns from
 SAMPLE_CHARS = 20_000  # of each of them; texts to be scanned are always read whole
 FEATURES = 1 << 10
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -146,11 +146,11 @@ class SecretTagger:
             tags.append(int(back[k][tags[-1]]))
         return np.array(tags[::-1])
 
-    def train(self, chains: list[tuple[np.ndarray, np.ndarray, np.ndarray]], rounds: int = 150, rate: float = 0.5) -> None:
+    def train(self, chains: list[tuple[np.ndarray, np.ndarray, np.ndarray]], rounds: int = 80, rate: float = 0.5) -> None:
         """Maximum likelihood by gradient ascent, all chains at once; each is (features, possible, tags)."""
         if not chains:
             return
-        parts = [tuple(x[k:k + 64] for x in chain) for chain in chains for k in range(0, len(chain[0]), 64)]
+        parts = [tuple(x[k:k + 32] for x in chain) for chain in chains for k in range(0, len(chain[0]), 32)]
         count, longest = len(parts), max(len(p[0]) for p in parts)
         features = np.zeros((count, longest, 8), dtype=np.int64)
         possible, real = np.zeros((count, longest), dtype=bool), np.zeros((count, longest), dtype=bool)

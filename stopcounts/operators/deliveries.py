@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopcounts.config import BROADCAST_ROW_LIMIT
 from stopcounts.functions.keys import hex_key, json_array
 
 FILE_KEYS = ("dataset_name", "src_file")
@@ -47,42 +46,37 @@ def merge_deliveries(spark: SparkSession, target: str, batch: DataFrame, exists:
 
     The table is partitioned by ``file_key``.  For every file in ``batch``,
     its latest delivery in the batch replaces the stored rows of that file when
-    it is newer than what is stored; older or repeated deliveries change
-    nothing, so the result depends only on ``loaded_at`` and reapplying a
-    delivery is a no-op.  Only the replaced files' partitions are rewritten
-    (dynamic partition overwrite).  ``prepare`` may transform the replacing
-    rows (for example validate and clean them) as long as it keeps
-    ``file_key`` and ``loaded_at`` and every file keeps at least one row.
-    Returns the number of files replaced.
+    it is newer.  Lines of the delivery that is already stored are added to it,
+    since a delivery may land in several parts; a line that is stored already,
+    or an older delivery, changes nothing, so reapplying a batch is a no-op.
+    Only the changed files' partitions are rewritten (dynamic partition
+    overwrite).  ``prepare`` may transform the new rows (for example validate
+    and clean them) as long as it keeps ``file_key``, ``loaded_at`` and
+    ``src_line`` and every file keeps at least one row.  Returns the number of
+    files changed.
     """
     rows = current_rows(batch).withColumn("file_key", file_key(F.col("dataset_name"), F.col("src_file")))
-    incoming = rows.select("file_key", "loaded_at").distinct()
+    line = ["file_key", "loaded_at", "src_line"]
     if exists:
-        stored = (
-            spark.read.parquet(target).select("file_key", "loaded_at")
-            .groupBy("file_key").agg(F.max("loaded_at").alias("stored_at"))
-        )
-        newer = (
-            incoming.join(stored, "file_key", "left")
-            .where(F.col("stored_at").isNull() | (F.col("loaded_at") > F.col("stored_at")))
-            .select("file_key", "loaded_at")
-        )
-    else:
-        newer = incoming
-    newer = newer.checkpoint()
-    replaced = newer.count()
-    if replaced:
-        files = F.broadcast(newer) if replaced <= BROADCAST_ROW_LIMIT else newer
-        out = rows.join(files, ["file_key", "loaded_at"], "left_semi")
-        if prepare is not None:
-            out = prepare(out)
+        stored = spark.read.parquet(target)
+        latest = stored.groupBy("file_key").agg(F.max("loaded_at").alias("stored_at"))
+        rows = rows.join(latest, "file_key", "left").where(
+            F.col("stored_at").isNull() | (F.col("loaded_at") >= F.col("stored_at"))).drop("stored_at")
+        rows = rows.join(stored.select(*line), line, "left_anti")
+    files = rows.select("file_key", "loaded_at").distinct().checkpoint()
+    changed = files.count()
+    if changed:
+        out = prepare(rows) if prepare is not None else rows
+        if exists:
+            same = stored.join(files, ["file_key", "loaded_at"], "left_semi")
+            out = out.unionByName(same.select(*out.columns)).checkpoint()
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_key")
             .parquet(target)
         )
-    return replaced
+    return changed
 
 
 def late_deliveries(stop_day_counts: DataFrame, min_days_late: int = 45) -> DataFrame:

@@ -150,7 +150,7 @@ def ingest_period_counts(period_counts: DataFrame, registry: DataFrame) -> DataF
 def drop_label_twins(rows: DataFrame, columns) -> DataFrame:
     """Drop plain-name rows that equal a ``Name [ID]`` row in every column but the ID."""
     others = [c for c in columns if c != "stop_id"]
-    labelled = rows.where(F.col("_id_from_label")).select(*[F.col(c).alias(f"_l_{c}") for c in others]).distinct()
+    labelled = rows.where(F.col("_id_from_label") & F.col("stop_id").isNotNull()).select(*[F.col(c).alias(f"_l_{c}") for c in others]).distinct()
     plain = rows.where(F.col("stop_id").isNull())
     cond = [plain[c].eqNullSafe(labelled[f"_l_{c}"]) for c in others]
     twins_dropped = plain.join(labelled, cond, "left_anti")

@@ -15,7 +15,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true"}
+CSV_OPTIONS = {
+    "header": "true", "escape": '"', "quote": '"', "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+# Stands for a quoted empty field while reading, so that empty text and null stay apart.
+EMPTY_FIELD = "\u0001"
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read CSV that this module wrote: blanks at the edges, empty texts and nulls as they were."""
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_FIELD)
+    df = (reader.schema(schema) if schema is not None else reader).csv(path)
+    return df.select(*[
+        F.when(F.col(f"`{f.name}`") == EMPTY_FIELD, "").otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if f.dataType.simpleString() == "string" else F.col(f"`{f.name}`") for f in df.schema.fields])
 
 
 def filesystem(path: str):
@@ -58,7 +72,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
-        df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+        df = read_exact_csv(spark, path, schema)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return df.select(*schema.fieldNames())
@@ -112,7 +126,7 @@ def read_metadata_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
 
     Flag columns written as ``0.0`` / ``1.0`` read back as integers.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = read_exact_csv(spark, path)
     raw = raw.drop("_c0")
     cols = []
     for field in schema.fields:

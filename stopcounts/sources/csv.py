@@ -12,9 +12,25 @@ from pyspark.sql import functions as F
 AGENCY_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "inferSchema": "false"}
 
 
+def repeated_headers(names) -> list[str]:
+    """Header names that occur again in the list, also in other letter case."""
+    seen: dict[str, int] = {}
+    for name in names:
+        if name:
+            seen[name.strip().lower()] = seen.get(name.strip().lower(), 0) + 1
+    return [name for name in names if name and seen[name.strip().lower()] > 1]
+
+
 def read_agency_csv(spark: SparkSession, paths, file_col: str = "src_file") -> DataFrame:
-    """Read headed CSV files (a path, glob or list) as text columns plus the source file."""
+    """Read headed CSV files (a path, glob or list) as text columns plus the source file.
+
+    Files read together share one header.  A header that names two columns alike
+    is an error, because their values could not be told apart.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    header = spark.read.options(**AGENCY_CSV_OPTIONS | {"header": "false"}).csv(paths).first()
+    if header and (repeated := repeated_headers(header)):
+        raise ValueError(f"columns named alike: {', '.join(repeated)}")
     df = spark.read.options(**AGENCY_CSV_OPTIONS).csv(paths)
     return df.withColumn(file_col, F.col("_metadata.file_name"))
 

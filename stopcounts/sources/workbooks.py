@@ -132,17 +132,11 @@ def _decode_files(batches):
             rows = decode_workbook(content)
             if not rows:
                 continue
-            header = rows[0]
+            names = column_names(rows[0], max(map(len, rows)))
             for n, row in enumerate(rows[1:], start=1):
                 if all(v is None for v in row):
                     continue
-                cells = []
-                seen = set()
-                for i, name in enumerate(header):
-                    if name is None or name in seen:
-                        continue
-                    seen.add(name)
-                    cells.append((name, row[i] if i < len(row) else None))
+                cells = [(name, row[i] if i < len(row) else None) for i, name in enumerate(names)]
                 out_path.append(path)
                 out_row.append(n)
                 out_cells.append(cells)
@@ -153,6 +147,18 @@ def _decode_files(batches):
         )
 
 
+def column_names(header, width: int) -> list[str]:
+    """A name for each column: its header, ``column 3`` for a blank one, ``Ons (2)`` for a repeated one."""
+    names: list[str] = []
+    for i in range(width):
+        name = header[i] if i < len(header) and header[i] is not None else f"column {i + 1}"
+        unique, n = name, 2
+        while unique in names:
+            unique, n = f"{name} ({n})", n + 1
+        names.append(unique)
+    return names
+
+
 def workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """One row per data row of each workbook's first sheet: file, row number, header -> text."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)

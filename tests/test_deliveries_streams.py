@@ -105,3 +105,15 @@ def test_tap_stream_counts_each_tap_once(spark, tmp_dir):
     assert got == want
     ds = spark.range(1).select(dataset_id(F.lit("ds"))).first()[0]
     assert got == [(ds, "id:S1", D(2025, 8, 4), "weekday", 2.0), (ds, "id:S2", D(2025, 8, 9), "weekend", 1.0)]
+
+
+def test_delivery_in_several_parts_keeps_all_rows(spark, small_folder, tmp_dir):
+    """Each part adds its lines, whatever the order, and a replay changes nothing."""
+    rows = spark.read.parquet(f"{small_folder}/stop_day_counts.parquet")
+    parts = [rows.where(F.col("src_line") % 3 == k) for k in range(3)]
+    target = f"{tmp_dir}/deliveries"
+    for k, part in enumerate(parts):
+        deliveries.merge_deliveries(spark, target, part, exists=k > 0)
+    want = deliveries.current_rows(rows)
+    assert spark.read.parquet(target).count() == want.count()
+    assert deliveries.merge_deliveries(spark, target, parts[1], exists=True) == 0

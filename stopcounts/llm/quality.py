@@ -21,7 +21,7 @@ LEAST_WORDS = 20
 REPEAT_WORDS = 8
 MOST_REPEATED = 30  # per cent of the words
 GOOD_SHARE = 0.8  # start of the estimate
-START = {1: (0.95, 0.6), -1: (0.05, 0.4)}  # how often a voting rule says so of good and of bad texts
+START = {1: (0.95, 0.5), -1: (0.05, 0.5)}  # how often a voting rule says so of good and of bad texts
 ROUNDS = 12
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -34,6 +34,7 @@ def measures(docs: DataFrame) -> DataFrame:
     counted = cut.select(
         "doc_id", F.size("words").cast("long").alias("n_words"), F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.regexp_count("text", F.lit(r"[^\p{L}\p{N}\s]")).cast("long").alias("n_marks"),
         F.regexp_count("text", F.lit("[A-Z!]")).cast("long").alias("n_loud"),
         F.size("lines").cast("long").alias("n_lines"), (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size(F.array_distinct("words")).cast("long").alias("n_distinct"), run_hashes(F.transform("words", lambda w: F.xxhash64(w)), REPEAT_WORDS).alias("runs"))
@@ -62,6 +63,7 @@ def votes() -> dict[str, Column]:
         "length": _vote(F.col("n_words") < 2 * LEAST_WORDS, F.col("n_words") >= 5 * LEAST_WORDS),
         "word_length": _vote((length < 2.5) | (length > 12), length.between(3.5, 9)),
         "symbols": _vote(F.col("n_symbols") > 0.03 * chars, F.col("n_symbols") < 0.002 * chars),
+        "marks": _vote(F.col("n_marks") > 0.15 * chars, F.col("n_marks") < 0.08 * chars),
         "loud": _vote(F.col("n_loud") > 0.3 * chars, F.col("n_loud") < 0.08 * chars),
         "lines": _vote(F.col("n_dup_lines") > 0.2 * lines, (F.col("n_dup_lines") == 0) & (F.col("n_lines") > 2)),
         "repeats": _vote(F.col("n_repeat_words") > 0.15 * words, F.col("n_repeat_words") == 0),
@@ -106,11 +108,12 @@ def judge(docs: DataFrame) -> DataFrame:
     """The measures and votes of every row with ``quality`` (chance to be good), ``base_failed`` and ``kept``."""
     rules = votes()
     names = list(rules)
-    voted = staged(measures(docs).withColumns(rules), "quality-votes")
-    patterns = staged(voted.groupBy(*names).agg(F.count("*").alias("times")).coalesce(1), "vote-patterns")
-    share, rates = estimate(patterns, names)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return voted.withColumn("quality", _chance(share, rates)).withColumn("base_failed", failed).withColumn(
+    voted = staged(measures(docs).withColumns(rules).withColumn("base_failed", failed), "quality-votes")
+    # What the base rule rejects is settled and would only teach the estimate to find more of its kind.
+    patterns = staged(voted.where(~F.col("base_failed")).groupBy(*names).agg(F.count("*").alias("times")).coalesce(1), "vote-patterns")
+    share, rates = estimate(patterns, names)
+    return voted.withColumn("quality", _chance(share, rates)).withColumn(
         "kept", ~F.col("base_failed") & (F.col("quality") >= 0.5))
 
 

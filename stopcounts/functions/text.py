@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # str.isspace accepts (ASCII and Unicode spaces, line and record separators).
 WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 # A run of white space, as a Java regex character class.
-_SPACE_RUN = "[" + "".join(f"\\u{ord(ch):04x}" for ch in WHITESPACE) + "]+"
+SPACE_RUN = "[" + "".join(f"\\u{ord(ch):04x}" for ch in WHITESPACE) + "]+"
 # White space other than the plain space; text without it and without double
 # spaces needs no collapsing.
 _NON_SPACE_WHITESPACE = WHITESPACE.replace(" ", "")
@@ -64,7 +64,7 @@ def name_key(col: Column) -> Column:
     """
     t = trim_space(F.lower(col))
     only_single_spaces = (F.instr(t, "  ") == 0) & (F.length(F.translate(t, _NON_SPACE_WHITESPACE, "")) == F.length(t))
-    return F.when(only_single_spaces, t).otherwise(F.regexp_replace(t, _SPACE_RUN, " "))
+    return F.when(only_single_spaces, t).otherwise(F.regexp_replace(t, SPACE_RUN, " "))
 
 
 def _bracketed(t: Column) -> Column:

@@ -26,6 +26,8 @@ TABLES = (
     "feed_shapes",
     "holiday_dates",
     "source_columns",
+    "agency_file_lines",
+    "date_column_lines",
     "stop_features",
 )
 

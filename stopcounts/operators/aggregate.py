@@ -196,9 +196,14 @@ def count_transactions(taps: DataFrame, holidays: DataFrame) -> DataFrame:
         taps.where(F.col("stop_id").isNotNull())
         .groupBy("dataset_id", "stop_id", "service_date")
         .agg(F.count(F.lit(1)).cast("double").alias("ridership"))
-        .withColumn("stop_key", F.concat(F.lit("id:"), F.col("stop_id")))
     )
-    return cal.with_day_type(counts, "service_date", holidays).select(
+    return daily_tap_counts(counts, holidays)
+
+
+def daily_tap_counts(counts: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Tap counts per stop and service date with the stop's key and the day type."""
+    keyed = counts.withColumn("stop_key", F.concat(F.lit("id:"), F.col("stop_id")))
+    return cal.with_day_type(keyed, "service_date", holidays).select(
         "dataset_id", "stop_key", "service_date", "day_type", "ridership"
     )
 

@@ -172,8 +172,8 @@ features AS (
         json_extract_string(json_extract(body_json, '$.properties'), list_filter(json_keys(body_json, '$.properties'), lambda k: (CASE WHEN regexp_matches(regexp_replace(regexp_replace(lower(k), '[ &().\-/]', '_', 'g'), '["'']', '', 'g'), '^[0-9]') THEN '_' ELSE '' END || regexp_replace(regexp_replace(lower(k), '[ &().\-/]', '_', 'g'), '["'']', '', 'g')) = 'stop_name')[1]) AS stop_name,
         TRY_CAST(json_extract_string(json_extract(body_json, '$.properties'), list_filter(json_keys(body_json, '$.properties'), lambda k: (CASE WHEN regexp_matches(regexp_replace(regexp_replace(lower(k), '[ &().\-/]', '_', 'g'), '["'']', '', 'g'), '^[0-9]') THEN '_' ELSE '' END || regexp_replace(regexp_replace(lower(k), '[ &().\-/]', '_', 'g'), '["'']', '', 'g')) = 'avg_wkdy_ons')[1]) AS DOUBLE) AS avg_wkdy_ons,
         TRY_CAST(json_extract_string(json_extract(body_json, '$.properties'), list_filter(json_keys(body_json, '$.properties'), lambda k: (CASE WHEN regexp_matches(regexp_replace(regexp_replace(lower(k), '[ &().\-/]', '_', 'g'), '["'']', '', 'g'), '^[0-9]') THEN '_' ELSE '' END || regexp_replace(regexp_replace(lower(k), '[ &().\-/]', '_', 'g'), '["'']', '', 'g')) = 'avg_wkdy_offs')[1]) AS DOUBLE) AS avg_wkdy_offs,
-        CAST(try_strptime(substr(json_extract_string(json_extract(body_json, '$.properties'), list_filter(json_keys(body_json, '$.properties'), lambda k: (CASE WHEN regexp_matches(regexp_replace(regexp_replace(lower(k), '[ &().\-/]', '_', 'g'), '["'']', '', 'g'), '^[0-9]') THEN '_' ELSE '' END || regexp_replace(regexp_replace(lower(k), '[ &().\-/]', '_', 'g'), '["'']', '', 'g')) = 'period_start')[1]), 1, 10), '%Y-%m-%d') AS DATE) AS period_start,
-        CAST(try_strptime(substr(json_extract_string(json_extract(body_json, '$.properties'), list_filter(json_keys(body_json, '$.properties'), lambda k: (CASE WHEN regexp_matches(regexp_replace(regexp_replace(lower(k), '[ &().\-/]', '_', 'g'), '["'']', '', 'g'), '^[0-9]') THEN '_' ELSE '' END || regexp_replace(regexp_replace(lower(k), '[ &().\-/]', '_', 'g'), '["'']', '', 'g')) = 'period_end')[1]), 1, 10), '%Y-%m-%d') AS DATE) AS period_end,
+        CAST(try_strptime(json_extract_string(json_extract(body_json, '$.properties'), list_filter(json_keys(body_json, '$.properties'), lambda k: (CASE WHEN regexp_matches(regexp_replace(regexp_replace(lower(k), '[ &().\-/]', '_', 'g'), '["'']', '', 'g'), '^[0-9]') THEN '_' ELSE '' END || regexp_replace(regexp_replace(lower(k), '[ &().\-/]', '_', 'g'), '["'']', '', 'g')) = 'period_start')[1]), '%Y-%m-%d') AS DATE) AS period_start,
+        CAST(try_strptime(json_extract_string(json_extract(body_json, '$.properties'), list_filter(json_keys(body_json, '$.properties'), lambda k: (CASE WHEN regexp_matches(regexp_replace(regexp_replace(lower(k), '[ &().\-/]', '_', 'g'), '["'']', '', 'g'), '^[0-9]') THEN '_' ELSE '' END || regexp_replace(regexp_replace(lower(k), '[ &().\-/]', '_', 'g'), '["'']', '', 'g')) = 'period_end')[1]), '%Y-%m-%d') AS DATE) AS period_end,
         CASE WHEN json_extract_string(body_json, '$.geometry.type') = 'Point' THEN TRY_CAST(json_extract(body_json, '$.geometry.coordinates[0]') AS DOUBLE) END AS lon,
         CASE WHEN json_extract_string(body_json, '$.geometry.type') = 'Point' THEN TRY_CAST(json_extract(body_json, '$.geometry.coordinates[1]') AS DOUBLE) END AS lat
     FROM feat_json

@@ -43,8 +43,3 @@ def feature_rows(stop_features: DataFrame, registry: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("ridership"),
     )
     return clean_stop_fields(feats).drop("_id_from_label")
-
-
-def feature_averages(stop_features: DataFrame, registry: DataFrame) -> DataFrame:
-    """Feature rows in the shape :func:`reported_avg` takes."""
-    return feature_rows(stop_features, registry)

@@ -5,23 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopcounts.functions.geo import WGS84, point, reproject
 from stopcounts.operators.columns import snake_case_frame
 from stopcounts.sinks.files import write_parquet
 from stopcounts.sinks.geoparquet import with_wkb, write_geoparquet
-from stopcounts.sources.csv import conform_schema, read_agency_csv
+from stopcounts.sources.csv import read_agency_csv
 from stopcounts.sources.workbooks import read_workbooks
 
 
-def ingest_csv(spark: SparkSession, paths, dst: str, mapping: dict | None = None, types: dict | None = None) -> DataFrame:
+def ingest_csv(spark: SparkSession, paths, dst: str) -> DataFrame:
     """Agency CSV files -> snake-case column names -> Parquet at ``dst`` (replaced).
 
     Colliding names after snake-casing fail the ingest with an error naming
-    the columns.  With ``mapping`` and ``types`` the columns are also
-    conformed to the shared schema.  Returns the stored table read back.
+    the columns.  Returns the stored table read back.
     """
-    raw = snake_case_frame(read_agency_csv(spark, paths))
-    out = conform_schema(raw, mapping, types) if mapping is not None and types is not None else raw
+    out = snake_case_frame(read_agency_csv(spark, paths))
     write_parquet(out, dst)
     return spark.read.schema(out.schema).parquet(dst)
 
@@ -45,8 +42,3 @@ def ingest_workbooks_geo(spark: SparkSession, src: str, dst: str, x: str = "x",
     geo = with_wkb(geo, "_lon", "_lat").drop("_lon", "_lat")
     write_geoparquet(geo, dst)
     return spark.read.schema(geo.schema).parquet(dst)
-
-
-def point_columns(df: DataFrame, lon: str, lat: str, crs: str = WGS84) -> DataFrame:
-    """Add a ``geometry`` point from longitude and latitude columns, keeping them."""
-    return df.withColumn("geometry", reproject(point(F.col(lon), F.col(lat)), crs))

@@ -18,6 +18,7 @@ from stopcounts.functions import text
 from stopcounts.functions.keys import dataset_id as dataset_key
 from stopcounts.functions.keys import record_id as record_key
 from stopcounts.inputs import Inputs
+from stopcounts.operators import agency_lines
 from stopcounts.operators import aggregate as agg
 from stopcounts.operators import deliveries
 from stopcounts.operators import periods
@@ -222,10 +223,10 @@ def avg_from_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def reported_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Agency-reported averages summed to the stop, with a weighted weekend."""
-    from stopcounts.operators.features import feature_averages
+    from stopcounts.operators.features import feature_rows
 
     t = Inputs(spark, folder)
-    return agg.reported_avg(_periods(t), _wide(t), feature_averages(t.stop_features, t.registry))
+    return agg.reported_avg(_periods(t), _wide(t), feature_rows(t.stop_features, t.registry))
 
 
 def sum_time_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,6 +247,21 @@ def tap_stop_averages(spark: SparkSession, folder: str) -> DataFrame:
     return agg.tap_stop_averages(agg.count_transactions(taps, t.holidays), taps)
 
 
+def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines of every agency file as typed rows in the shared schema, stored as Parquet."""
+    t = Inputs(spark, folder)
+    layouts = config.materialize(agency_lines.file_layouts(t.source_columns), spark, "file_layouts")
+    rows = agency_lines.conform_schema(t.agency_file_lines, config.bounded_broadcast(layouts))
+    return _write_read(rows, spark, config.output_path(spark, "conformed_lines"))
+
+
+def to_long_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Files with one column per measure and date as one row per line and date."""
+    lines = Inputs(spark, folder).date_column_lines
+    layouts = config.materialize(agency_lines.header_layouts(lines), spark, "header_layouts")
+    return agency_lines.to_long_format(lines, config.bounded_broadcast(layouts))
+
+
 # ---------------------------------------------------------------- enrichment
 
 def _feed(t: Inputs) -> DataFrame:
@@ -466,12 +482,15 @@ def stop_ridership_release(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metadata_release(spark: SparkSession, folder: str) -> DataFrame:
-    """The 25-column dataset metadata table."""
-    from stopcounts.plans.publish import staged_inputs
+    """The 25-column dataset metadata table, also written as the published CSV file."""
+    from stopcounts.plans.publish import METADATA_FILE, staged_inputs
     from stopcounts.plans.release import metadata_release as metadata
+    from stopcounts.sinks.files import write_single_csv
 
     t = Inputs(spark, folder)
-    return metadata(t, staged_inputs(spark, t))
+    table = config.materialize(metadata(t, staged_inputs(spark, t)), spark, "metadata")
+    write_single_csv(table, config.output_path(spark, "metadata"), METADATA_FILE, index_order=["dataset_id"])
+    return table
 
 
 def latest_fiscal_year_slice(spark: SparkSession, folder: str) -> DataFrame:
@@ -562,10 +581,10 @@ FIRST_LOAD_CUTOFF = dt.datetime(2025, 1, 1)
 def replace_dataset_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Clean table of early deliveries, then the largest dataset's partition rebuilt from all rows.
 
-    Only that dataset's partition is rewritten (dynamic partition overwrite);
+    Only that dataset's partition is rewritten;
     every other partition keeps its files.  Returns the stored table.
     """
-    from stopcounts.sinks.files import read_table, replace_partitions, write_parquet
+    from stopcounts.sinks.files import read_table, replace_partition, write_parquet
 
     t = Inputs(spark, folder)
     path = config.output_path(spark, "clean_daily_counts_by_dataset")
@@ -574,10 +593,11 @@ def replace_dataset_partition(spark: SparkSession, folder: str) -> DataFrame:
     write_parquet(first, path, ["dataset_id"])
     largest = (
         counts.groupBy("dataset_name").agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), F.col("dataset_name")).first()["dataset_name"]
+        .orderBy(F.col("n").desc(), F.col("dataset_name"))
+        .select("dataset_name", dataset_key(F.col("dataset_name")).alias("dataset_id")).first()
     )
-    rebuilt = std.clean_daily_counts(counts, t.registry, t.holidays).where(F.col("dataset_name") == largest)
-    replace_partitions(rebuilt, path, ["dataset_id"])
+    rebuilt = std.clean_daily_counts(counts, t.registry, t.holidays).where(F.col("dataset_name") == largest["dataset_name"])
+    replace_partition(rebuilt, path, "dataset_id", largest["dataset_id"])
     return read_table(spark, path, first.schema)
 
 

@@ -53,18 +53,13 @@ def write_parquet(df: DataFrame, path: str, partition_by=(), mode: str = "overwr
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for.
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Replace the partition ``column=value`` of the table at ``path`` with ``df``.
 
-    Other partitions are left untouched (dynamic partition overwrite: new
-    files are staged and moved in at commit).
+    Other partitions are left untouched.  Without rows the partition becomes
+    empty.  ``value`` must need no escaping in a path, like a dataset's key.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:

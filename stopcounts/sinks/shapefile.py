@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 import struct
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,31 +60,53 @@ def _shp_header(file_words: int, bbox) -> bytes:
     return head + struct.pack("<2i4d4d", 1000, 1, *bbox, 0.0, 0.0, 0.0, 0.0)
 
 
-def _text_bytes(value, width: int) -> bytes:
-    raw = ("" if value is None else str(value)).encode("utf-8")
-    if len(raw) > width:
-        raw = raw[:width].decode("utf-8", "ignore").encode("utf-8")
-    return raw.ljust(width, b" ")
+def _text_pieces(text: str) -> list[str]:
+    """The text in pieces that each fit one dBASE field, cut between characters."""
+    pieces, raw = [], text.encode("utf-8")
+    while len(raw) > DBF_TEXT_LIMIT:
+        piece = raw[:DBF_TEXT_LIMIT].decode("utf-8", "ignore")
+        pieces.append(piece)
+        raw = raw[len(piece.encode("utf-8")):]
+    return [*pieces, raw.decode("utf-8")]
+
+
+def fit_text(columns, kinds, rows):
+    """Columns, kinds and rows with long texts carried on in further columns of the same name."""
+    out_columns, out_kinds, values = [], [], []
+    for i, (column, kind) in enumerate(zip(columns, kinds)):
+        cells = [r[i] for r in rows]
+        pieces = [[None] if v is None else _text_pieces(str(v)) for v in cells] if kind == "C" else [[v] for v in cells]
+        for n in range(max(map(len, pieces), default=1)):
+            out_columns.append(column)
+            out_kinds.append(kind)
+            values.append([p[n] if n < len(p) else None for p in pieces])
+    return out_columns, out_kinds, list(zip(*values))
+
+
+def _number_text(value) -> str:
+    """All digits of a number, without an exponent."""
+    return format(Decimal(repr(value) if isinstance(value, float) else value), "f")
 
 
 def _dbf(names, kinds, rows) -> bytes:
     import datetime as dt
 
+    rows = [[_number_text(v) if kind == "N" and v is not None else v for v, kind in zip(r, kinds)] for r in rows]
     widths = []
     for i, kind in enumerate(kinds):
         if kind == "C":
             longest = max((len(str(r[i]).encode("utf-8")) for r in rows if r[i] is not None), default=1)
-            widths.append(min(max(longest, 1), DBF_TEXT_LIMIT))
+            widths.append(max(longest, 1))
         elif kind == "D":
             widths.append(8)
         else:
-            widths.append(20)
+            widths.append(max((len(r[i]) for r in rows if r[i] is not None), default=1))
     today = dt.date.today()
     header = struct.pack("<B3BIHH20x", 3, today.year - 1900, today.month, today.day, len(rows),
                          32 + 32 * len(names) + 1, 1 + sum(widths))
     fields = b""
-    for name, kind, width in zip(names, kinds, widths):
-        decimals = 10 if kind == "N" else 0
+    for i, (name, kind, width) in enumerate(zip(names, kinds, widths)):
+        decimals = max((len(r[i].partition(".")[2]) for r in rows if r[i]), default=0) if kind == "N" else 0
         fields += struct.pack("<11sc4xBB14x", name.encode("ascii", "replace"), kind.encode(), width, decimals)
     body = bytearray(header + fields + b"\r")
     for r in rows:
@@ -92,11 +115,11 @@ def _dbf(names, kinds, rows) -> bytes:
             if value is None:
                 body += b" " * width
             elif kind == "C":
-                body += _text_bytes(value, width)
+                body += str(value).encode("utf-8").ljust(width, b" ")
             elif kind == "D":
                 body += value.strftime("%Y%m%d").encode()
             else:
-                body += f"{float(value):.10f}"[:width].rjust(width).encode()
+                body += value.rjust(width).encode()
     body += b"\x1a"
     return bytes(body)
 
@@ -118,8 +141,6 @@ def encode_shapefile(points, names, kinds, rows) -> dict[str, bytes]:
 
 
 def _writer(target: str, group_col: str, lon: str, lat: str, columns, kinds):
-    names = field_names(columns)
-
     def flush(group, points, rows):
         import io
         import zipfile
@@ -127,9 +148,11 @@ def _writer(target: str, group_col: str, lon: str, lat: str, columns, kinds):
         from pyspark import TaskContext
 
         base = _safe_name(group)
+        fitted, fitted_kinds, rows = fit_text(columns, kinds, rows)
+        names = field_names(fitted)
         buf = io.BytesIO()
         with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-            for ext, data in encode_shapefile(points, names, kinds, rows).items():
+            for ext, data in encode_shapefile(points, names, fitted_kinds, rows).items():
                 zf.writestr(f"{base}.{ext}", data)
         fs, root = filesystem(target)
         attempt = TaskContext.get().attemptNumber() if TaskContext.get() else 0
@@ -186,11 +209,12 @@ def _kind(spark_type: str) -> str:
 def write_shapefiles(df: DataFrame, target: str, by: str, lon: str = "stop_lon", lat: str = "stop_lat") -> DataFrame:
     """Write one zipped point shapefile per value of ``by`` under ``target``; return the manifest.
 
-    Rows must have both coordinates.  Every column becomes an attribute
-    (names cut to 10 characters and kept unique).  The manifest is stored
+    Rows must have both coordinates.  Every other column becomes an attribute
+    (names cut to 10 characters and kept unique; texts above 254 bytes go on in
+    further attributes).  The manifest is stored
     beside the zips and returned read back, so the zips are written once.
     """
-    columns = list(df.columns)
+    columns = [c for c in df.columns if c not in (lon, lat)]
     kinds = [_kind(df.schema[c].dataType.simpleString()) for c in columns]
     ordered = df.repartition(by).sortWithinPartitions(by)
     manifest = ordered.mapInArrow(_writer(target, by, lon, lat, columns, kinds), MANIFEST_SCHEMA)

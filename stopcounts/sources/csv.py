@@ -33,30 +33,3 @@ def read_agency_csv(spark: SparkSession, paths, file_col: str = "src_file") -> D
         raise ValueError(f"columns named alike: {', '.join(repeated)}")
     df = spark.read.options(**AGENCY_CSV_OPTIONS).csv(paths)
     return df.withColumn(file_col, F.col("_metadata.file_name"))
-
-
-def conform_schema(df: DataFrame, mapping: dict[str, str], types: dict[str, str], formats: dict[str, str] | None = None) -> DataFrame:
-    """Rename and cast agency columns to the shared schema in one projection.
-
-    ``mapping`` maps each shared field to the agency column feeding it (or
-    None); ``types`` gives each shared field's Spark type; ``formats`` gives
-    date patterns.  Absent fields become typed nulls and values that do not
-    convert become null instead of failing the job.
-    """
-    formats = formats or {}
-    cols = []
-    for field, typ in types.items():
-        src = mapping.get(field)
-        if src is None or src not in df.columns:
-            cols.append(F.lit(None).cast(typ).alias(field))
-        elif typ == "date":
-            pattern = formats.get(field, "yyyy-MM-dd")
-            cols.append(F.to_date(F.try_to_timestamp(F.col(f"`{src}`"), F.lit(pattern))).alias(field))
-        else:
-            cols.append(F.col(f"`{src}`").try_cast(typ).alias(field))
-    return df.select(*cols)
-
-
-def to_long_format(df: DataFrame, ids, value_columns, key: str, value: str) -> DataFrame:
-    """Turn one column per key (e.g. per date or day type) into (key, value) rows; nulls stay."""
-    return df.unpivot(list(ids), list(value_columns), key, value)

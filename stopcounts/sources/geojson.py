@@ -16,6 +16,8 @@ from stopcounts.functions.text import snake_case, trim_space
 
 RECORD_SEPARATOR = "\u001e"
 
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
 FEATURE_SCHEMA = (
     "type string, geometry struct<type:string, coordinates:string>, properties map<string,string>"
 )
@@ -27,10 +29,22 @@ def feature_body(line: Column) -> Column:
     return trim_space(no_rs)
 
 
+def _is_one_value(body: Column) -> Column:
+    """Whether the text is one JSON value with nothing after it.
+
+    The parser stops at the end of the first value.  Inside brackets and inside
+    braces, whatever follows that value breaks at least one of the two.
+    """
+    in_list = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"value":'), body, F.lit("}")), "value string", STRICT_JSON)
+    return (F.size(in_list) == 1) & in_object["value"].isNotNull()
+
+
 def parse_features(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``_feature`` (the parsed Feature, null for unreadable lines) to ``df``."""
-    parsed = F.from_json(feature_body(F.col(body_col)), FEATURE_SCHEMA, {"mode": "PERMISSIVE"})
-    ok = parsed.isNotNull() & (parsed["type"] == "Feature")
+    body = feature_body(F.col(body_col))
+    parsed = F.from_json(body, FEATURE_SCHEMA, STRICT_JSON)
+    ok = _is_one_value(body) & (parsed["type"] == "Feature")
     return df.withColumn("_feature", F.when(ok, parsed))
 
 
@@ -58,7 +72,7 @@ def feature_columns(df: DataFrame, properties: dict[str, str]) -> DataFrame:
     for name, typ in properties.items():
         raw = property_of(feat["properties"], name)
         if typ == "date":
-            cols.append(F.to_date(F.try_to_timestamp(F.substring(raw, 1, 10), F.lit("yyyy-MM-dd"))).alias(name))
+            cols.append(F.to_date(F.try_to_timestamp(trim_space(raw), F.lit("yyyy-MM-dd"))).alias(name))
         else:
             cols.append(raw.try_cast(typ).alias(name))
     lon, lat = point_coordinates(feat["geometry"])

@@ -97,10 +97,10 @@ def test_tap_stream_counts_each_tap_once(spark, tmp_dir):
     reg, hol = registry(spark, ["ds"]), holidays(spark)
     landing, table, ck = (os.path.join(tmp_dir, x) for x in ("landing", "daily", "ck"))
     _land(taps.where(F.col("received_at") < TS(2025, 8, 5)), landing, 1)
-    tap_stream.start_tap_counts(spark, landing, table, ck, reg, hol).awaitTermination()
+    tap_stream.start_tap_counts(spark, landing, table, ck, reg).awaitTermination()
     _land(taps.where(F.col("received_at") >= TS(2025, 8, 5)), landing, 2)
-    tap_stream.start_tap_counts(spark, landing, table, ck, reg, hol).awaitTermination()
-    got = sorted(tuple(r) for r in tap_stream.read_daily_table(spark, table).collect())
+    tap_stream.start_tap_counts(spark, landing, table, ck, reg).awaitTermination()
+    got = sorted(tuple(r) for r in tap_stream.read_daily_table(spark, table, hol).collect())
     want = sorted(tuple(r) for r in agg.count_transactions(std.ingest_fare_taps(taps, reg), hol).collect())
     assert got == want
     ds = spark.range(1).select(dataset_id(F.lit("ds"))).first()[0]
@@ -117,3 +117,22 @@ def test_delivery_in_several_parts_keeps_all_rows(spark, small_folder, tmp_dir):
     want = deliveries.current_rows(rows)
     assert spark.read.parquet(target).count() == want.count()
     assert deliveries.merge_deliveries(spark, target, parts[1], exists=True) == 0
+
+
+def test_tap_stream_keeps_the_earliest_receipt(spark, tmp_dir):
+    """Copies of a tap may disagree; the earliest one counts, also when it lands last."""
+    # Made-up taps: copies of one tap with other stops and days, within a batch and across batches.
+    def tap(number, day, received, stop):
+        return (number, "ds", TS(2025, 8, day, 8), TS(2025, 8, received, 8), stop, "R", "0", None, None, "adult", "d1")
+
+    batches = [[tap(1, 5, 9, "S2"), tap(1, 4, 8, "S1"), tap(2, 5, 9, "S2")], [tap(1, 6, 7, "S3"), tap(2, 7, 10, "S4")],
+               [tap(2, 5, 6, None), tap(3, 5, 6, "S2")]]
+    reg, hol = registry(spark, ["ds"]), holidays(spark)
+    landing, table, ck = (os.path.join(tmp_dir, x) for x in ("landing", "daily", "ck"))
+    for n, rows in enumerate(batches):
+        _land(spark.createDataFrame(rows, TAP_SCHEMA), landing, n)
+        tap_stream.start_tap_counts(spark, landing, table, ck, reg).awaitTermination()
+    got = sorted(tuple(r) for r in tap_stream.read_daily_table(spark, table, hol).collect())
+    everything = spark.createDataFrame([row for rows in batches for row in rows], TAP_SCHEMA)
+    assert got == sorted(tuple(r) for r in agg.count_transactions(std.ingest_fare_taps(everything, reg), hol).collect())
+    assert [(r[1], r[2].day) for r in got] == [("id:S2", 5), ("id:S3", 6)]

@@ -73,11 +73,15 @@ def test_feature_lines_parse_and_reject(spark):
         ("f", 3, '{"type": "Feature", "geometry": {"type": "Point", "coordinates": [1.0'),
         ("f", 4, '{"type": "FeatureCollection", "features": []}'),
         ("f", 5, "   "),
+        ("f", 6, '{"type": "Feature", "geometry": null, "properties": {}} x'),
+        ("f", 7, '{"type": "Feature", "geometry": null, "properties": {}}]'),
+        ("f", 8, '{"type": "Feature", "geometry": null, "properties": {}}}'),
+        ("f", 9, "{'type': 'Feature', 'geometry': null, 'properties': {}}"),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, body string")
     parsed = geojson_source.parse_features(df)
     rejected = geojson_source.rejected_lines(parsed).first()
-    assert (rejected["rejected_lines"], rejected["lines"]) == (3, 5)
+    assert (rejected["rejected_lines"], rejected["lines"]) == (7, 9)
     from stopcounts.operators.features import FEATURE_PROPERTIES
 
     rows = {r["line_no"]: r for r in geojson_source.feature_columns(parsed.where(F.col("_feature").isNotNull()), FEATURE_PROPERTIES).collect()}
@@ -177,7 +181,7 @@ def test_shapefile_parts_are_consistent(spark, tmp_dir):
     )
     manifest = {r["organization_name"]: r for r in shapefile.write_shapefiles(df, tmp_dir, "organization_name").collect()}
     assert manifest["Org A"]["feature_count"] == 2 and manifest["Org B"]["feature_count"] == 1
-    assert manifest["Org A"]["field_names"] == ["organizati", "stop_id", "stop_lat", "stop_lon", "start_date"]
+    assert manifest["Org A"]["field_names"] == ["organizati", "stop_id", "start_date"]
     with zipfile.ZipFile(manifest["Org A"]["path"]) as zf:
         names = {n.rsplit(".", 1)[1]: n for n in zf.namelist()}
         assert {"shp", "shx", "dbf", "prj"} <= set(names)
@@ -189,6 +193,25 @@ def test_shapefile_parts_are_consistent(spark, tmp_dir):
     assert struct.unpack("<I", dbf[4:8])[0] == 2
 
 
+def test_shapefile_attributes_keep_long_texts_and_all_digits():
+    text, numbers = "é" * 300, [0.1234567890123, 12345678901234567890.0, -3]
+    columns, kinds, rows = shapefile.fit_text(["notes", "value"], ["C", "N"], [(text, n) for n in numbers])
+    assert columns == ["notes", "notes", "notes", "value"] and "".join(rows[0][:3]) == text
+    dbf = shapefile.encode_shapefile([(0, 0)] * 3, shapefile.field_names(columns), kinds, rows)["dbf"]
+    start, size = struct.unpack("<HH", dbf[8:12])
+    records = [dbf[start + size * i:start + size * (i + 1)] for i in range(3)]
+    assert [float(r[-dbf[32 * 4 + 16]:]) for r in records] == numbers
+    assert records[0][1:601].decode().replace(" ", "") == text
+
+
+def test_replaced_partition_may_become_empty(spark, tmp_dir):
+    df = spark.createDataFrame([("A1", 1), ("A1", 2), ("B2", 3)], "dataset_id string, n int")
+    path = os.path.join(tmp_dir, "table")
+    files.write_parquet(df, path, ["dataset_id"])
+    files.replace_partition(df.where("n > 9"), path, "dataset_id", "A1")
+    assert [tuple(r) for r in files.read_table(spark, path, df.schema).collect()] == [("B2", 3)]
+
+
 def test_field_names_unique_within_ten_characters():
     names = shapefile.field_names(["avg_daily_boardings", "avg_daily_alightings", "avg_daily_ridership", "x"])
     assert names == ["avg_daily_", "avg_dail_1", "avg_dail_2", "x"]

@@ -3,7 +3,8 @@
 A byte-pair vocabulary never joins characters across a space that has a
 non-space on either side, so a text can be encoded word by word.  Most words of
 a corpus repeat, and a remembered word costs a dictionary lookup.  Texts where
-that rule does not hold (double spaces, unusual blanks) go to the library whole.
+that rule does not hold (double spaces, unusual blanks, the vocabulary's added
+tokens such as an end mark) go to the library whole.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ class TextEncoder:
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
         self.whole = Tokenizer.from_file(path)
-        self.whole.encode_special_tokens = True
+        self.added = [x["content"] for x in config.get("added_tokens") or []]
         self.model = self.whole.model
         self.folds = config["normalizer"] is not None  # lower case, white space dropped
         steps = (config["pre_tokenizer"] or {}).get("pretokenizers", [])
@@ -88,6 +89,8 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if any(token in text for token in self.added):
+            return self._library(text)
         words = text.split(" ")
         try:
             if self.folds:

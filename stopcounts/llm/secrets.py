@@ -4,16 +4,19 @@ The patterns find assignments to names such as ``password``, access keys and
 long hexadecimal strings.  A linear-chain conditional random field then tags
 tokens as the beginning, inside or outside of a secret, from their shape, their
 neighbours and the text around, so that secrets without a known form are found
-too.  It learns from the patterns' own finds in a bounded sample of documents.
+too.  It learns from the patterns' own finds in a bounded sample of documents,
+and from made-up assignments put into these texts, so that it also knows names
+and values that the sample does not show.
 
-Only tokens with a digit, in a run of eight characters or more without a space,
-can belong to a secret; everything else is outside by definition.  A text is
-therefore read in full, but only the stretches around such runs are decoded.
+Only runs of eight characters or more without a space can belong to a secret.
+A text is read in full, but decoded only where a run holds a digit, follows a
+word such as ``key``, or is long and of mixed case or punctuated.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from functools import partial
 
@@ -31,12 +34,16 @@ KINDS = ("assign", "access", "hex", "tagged")
 SAMPLE = 500  # documents with digits that the model learns from
 SAMPLE_CHARS = 20_000  # of each of them; texts to be scanned are always read whole
 FEATURES = 1 << 10
+WIDTH = 9  # features of a token
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 _DIGIT = re.compile(r"[0-9]")
 _SPACE = re.compile(r"\s")
 _TOKEN = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
 _KEY = re.compile(r"pass|secret|token|key|auth|cred|bearer|akia", re.I)
+_KEY_WORDS = _KEY.pattern.split("|")
+_LONG = re.compile(r"(?<!\S)\S{16,}")
+_MIXED = re.compile(r"[a-z][A-Z]|[A-Za-z][!-/:-@\[-`{-~]+[A-Za-z]")
 _CONTEXT = 40  # characters read on either side of a run, for its neighbours
 
 
@@ -48,18 +55,35 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def stretches(text: str):
-    """(start, end) of the runs without a space that hold a digit, with neighbours less than a context apart joined."""
-    found, at = None, 0
+def _runs_with_digits(text: str):
+    at = 0
     while digit := _DIGIT.search(text, at):
         begin = max(text.rfind(c, at, digit.start()) for c in " \n\t\r") + 1 or at
         space = _SPACE.search(text, digit.end())
         at = space.end() if space else len(text)
         end = space.start() if space else len(text)
-        if end - begin < 8:
-            continue
+        if end - begin >= 8:
+            yield begin, end
+
+
+def _after_key_words(text: str):
+    lower = text.lower()
+    if any(word in lower for word in _KEY_WORDS):
+        end = 0
+        for key in _KEY.finditer(text):
+            if key.end() + _CONTEXT > end:
+                space = _SPACE.search(text, key.end() + _CONTEXT)
+                end = space.start() if space else len(text)
+            yield key.start(), end
+
+
+def stretches(text: str):
+    """(start, end) of the parts that may hold a secret, with neighbours less than a context apart joined."""
+    parts = [*_runs_with_digits(text), *_after_key_words(text), *(m.span() for m in _LONG.finditer(text) if _MIXED.search(m[0]))]
+    found = None
+    for begin, end in sorted(parts):
         if found and begin - found[1] <= _CONTEXT:
-            found = (found[0], end)
+            found = (found[0], max(found[1], end))
         else:
             if found:
                 yield found
@@ -94,23 +118,30 @@ def tokens_of(text: str, begin: int, end: int, about: str) -> tuple[list[tuple[i
     found = [(m.start() + first, m.end() + first, m[0]) for m in _TOKEN.finditer(text[first:last])]
     shapes = [_shape(t) for _, _, t in found]
     rows, possible = [], []
-    run, runs = -1, []
+    run, runs, starts = -1, [], []
     for k, (a, b, _) in enumerate(found):
         if k == 0 or found[k - 1][1] != a:
             run += 1
+            starts.append(k)
         runs.append(run)
     lengths = np.bincount(runs, weights=[b - a for a, b, _ in found]) if found else np.empty(0)
-    digits = np.bincount(runs, weights=[bool(_DIGIT.search(t)) for _, _, t in found]) if found else np.empty(0)
+    key = sign = -100  # the last key word and the last sign of an assignment
     for k, (a, b, token) in enumerate(found):
         before, after = shapes[k - 1] if k else "^", shapes[k + 1] if k + 1 < len(found) else "$"
-        named = any(_KEY.search(t) for _, _, t in found[max(0, k - 5):k])
+        start = starts[runs[k]]
+        named, assigned = key >= start - 5, sign > key and sign >= start - 2
+        quoted = found[start][2] in "\"'" or (assigned and sign + 1 < k and found[sign + 1][2] in "\"'")
         size = min(len(token).bit_length(), 7)
         variety = min(len(set(token)), 16) // 3
         rows.append([_number(x) for x in (
             f"shape {shapes[k]}", f"size {shapes[k]} {size}", f"variety {shapes[k]} {variety}", f"before {before}", f"after {after}",
-            f"pair {before} {shapes[k]} {size}", f"named {named} {size}", f"text {about} {shapes[k]} {size}")])
-        possible.append(lengths[runs[k]] >= 8 and digits[runs[k]] > 0)
-    return [(a, b) for a, b, _ in found], np.array(rows, dtype=np.int64).reshape(-1, 8), np.array(possible, dtype=bool)
+            f"pair {before} {shapes[k]} {size}", f"named {named} {size}", f"text {about} {shapes[k]} {size}", f"given {named} {assigned} {quoted}")])
+        possible.append(lengths[runs[k]] >= 8 and begin <= a and b <= end)
+        if _KEY.search(token) and not (named and assigned):
+            key = k
+        elif token in "=:" and not (named and assigned):
+            sign = k
+    return [(a, b) for a, b, _ in found], np.array(rows, dtype=np.int64).reshape(-1, WIDTH), np.array(possible, dtype=bool)
 
 
 def _about(text: str) -> str:
@@ -152,7 +183,7 @@ class SecretTagger:
             return
         parts = [tuple(x[k:k + 32] for x in chain) for chain in chains for k in range(0, len(chain[0]), 32)]
         count, longest = len(parts), max(len(p[0]) for p in parts)
-        features = np.zeros((count, longest, 8), dtype=np.int64)
+        features = np.zeros((count, longest, WIDTH), dtype=np.int64)
         possible, real = np.zeros((count, longest), dtype=bool), np.zeros((count, longest), dtype=bool)
         tags = np.zeros((count, longest), dtype=np.int64)
         for k, (f, p, t) in enumerate(parts):
@@ -175,7 +206,7 @@ class SecretTagger:
             chance = np.exp(ahead + behind - whole[:, None, None]) * real[..., None]
             both = np.exp(ahead[:, :-1, :, None] + self.moves + (scores + behind)[:, 1:, None, :] - whole[:, None, None, None]) * real[:, 1:, None, None]
             slope = np.zeros((FEATURES, 3))
-            np.add.at(slope, features.reshape(-1), np.repeat((truth - chance).reshape(-1, 3), 8, axis=0))
+            np.add.at(slope, features.reshape(-1), np.repeat((truth - chance).reshape(-1, 3), WIDTH, axis=0))
             slope = slope / count - 1e-4 * self.weights
             move = (pairs - both).sum(axis=(0, 1)) / count
             squares += slope**2
@@ -203,21 +234,54 @@ class SecretTagger:
         return sorted(set(found))
 
 
+_NAMES = ("key", "API-KEY", "auth", "authKey", "credentials", "access_key", "PASSPHRASE", "db_pass", "private-key", "bearer")
+_OTHER_NAMES = ("title", "class", "href", "name", "path", "label", "id", "version", "date", "font-family")
+
+
+def _made_up(text: str, seed: int) -> tuple[str, list[tuple[int, int]]]:
+    """A piece of ``text`` with a made-up assignment in it, and the place of its value if that is a secret."""
+    pick = random.Random(seed)
+    words = re.findall(r"[A-Za-z]{3,9}", text[:2000], re.A) or ["word"]
+    value = pick.choice((
+        lambda: pick.choice("-_.").join(pick.choices(words, k=pick.randint(3, 5))).lower(),
+        lambda: "".join(pick.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ", k=pick.randint(12, 40))),
+        lambda: "".join(pick.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789+/!$", k=pick.randint(10, 40))),
+        lambda: "".join(pick.choices("0123456789abcdef", k=pick.randint(16, 31)))))()
+    value = value if len(value) >= 8 else value * 4
+    quote, secret = pick.choice("\"\"'"), pick.random() < 0.5
+    sign = pick.choice((" = ", "=", ": ", ":"))
+    if secret:
+        lead = pick.choice(_NAMES) + sign + quote
+    else:  # another name, or a key word in running text
+        lead, quote = pick.choice(((pick.choice(_OTHER_NAMES) + sign + quote, quote), (pick.choice(_NAMES) + " ", "")))
+        value = "-".join(pick.choices(words, k=pick.randint(2, 4))) if not quote else value
+    at = text.find(" ", pick.randint(0, max(0, len(text) - 200))) + 1
+    before, after = text[max(0, at - 60):at], text[at:at + 60]
+    start = len(before) + len(lead)
+    return f"{before}{lead}{value}{quote} {after}", [(start, start + len(value))] if secret else []
+
+
 def train_tagger(texts: list[str]) -> SecretTagger:
-    """Learn from what the patterns find in ``texts``."""
+    """Learn from what the patterns find in ``texts``, and from two made-up assignments in each."""
     chains = []
-    for text in texts:
+
+    def learn(text: str, more: list[tuple[int, int]], about: str) -> None:
         known = [(m.start(2), m.end(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
         known += [(a, b) for a, kind, b in pattern_spans(text) if kind > 0]
         for begin, end in stretches(text):
-            places, features, possible = tokens_of(text, begin, end, _about(text))
+            places, features, possible = tokens_of(text, begin, end, about)
             tags = np.zeros(len(places), dtype=np.int64)
-            for a, b in known:
+            for a, b in known + more:
                 inside = [k for k, (x, y) in enumerate(places) if x >= a and y <= b and possible[k]]
                 if inside:
                     tags[inside] = INSIDE
                     tags[inside[0]] = BEGIN
             chains.append((features, possible, tags))
+
+    for k, text in enumerate(texts):
+        learn(text, [], _about(text))
+        for seed in (2 * k, 2 * k + 1):
+            learn(*_made_up(text, seed), ("prose", "code")[seed % 2])
     tagger = SecretTagger()
     tagger.train(chains)
     return tagger

@@ -150,6 +150,17 @@ def _about(text: str) -> str:
     return "code" if marks * 40 > len(text) else "prose"
 
 
+def cut_chain(features: np.ndarray, possible: np.ndarray, tags: np.ndarray, size: int = 32):
+    """Parts of about ``size`` tokens; a part ends only before a token outside of secrets, so that none is torn."""
+    begin = 0
+    while begin < len(tags):
+        end = begin + size
+        while end < len(tags) and tags[end] != OUTSIDE:
+            end += 1
+        yield features[begin:end], possible[begin:end], tags[begin:end]
+        begin = end
+
+
 class SecretTagger:
     """A linear-chain conditional random field over three tags."""
 
@@ -181,7 +192,7 @@ class SecretTagger:
         """Maximum likelihood by gradient ascent, all chains at once; each is (features, possible, tags)."""
         if not chains:
             return
-        parts = [tuple(x[k:k + 32] for x in chain) for chain in chains for k in range(0, len(chain[0]), 32)]
+        parts = [part for chain in chains for part in cut_chain(*chain)]
         count, longest = len(parts), max(len(p[0]) for p in parts)
         features = np.zeros((count, longest, WIDTH), dtype=np.int64)
         possible, real = np.zeros((count, longest), dtype=bool), np.zeros((count, longest), dtype=bool)
@@ -247,14 +258,15 @@ def _made_up(text: str, seed: int) -> tuple[str, list[tuple[int, int]]]:
         lambda: "".join(pick.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ", k=pick.randint(12, 40))),
         lambda: "".join(pick.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789+/!$", k=pick.randint(10, 40))),
         lambda: "".join(pick.choices("0123456789abcdef", k=pick.randint(16, 31)))))()
-    value = value if len(value) >= 8 else value * 4
-    quote, secret = pick.choice("\"\"'"), pick.random() < 0.5
     sign = pick.choice((" = ", "=", ": ", ":"))
+    quote, secret = pick.choice(("\"", "'", "")), pick.random() < 0.6
     if secret:
         lead = pick.choice(_NAMES) + sign + quote
-    else:  # another name, or a key word in running text
-        lead, quote = pick.choice(((pick.choice(_OTHER_NAMES) + sign + quote, quote), (pick.choice(_NAMES) + " ", "")))
-        value = "-".join(pick.choices(words, k=pick.randint(2, 4))) if not quote else value
+    else:  # another name, a call, or a key word in running text
+        some = pick.choices(words, k=4)
+        lead, value, quote = pick.choice((
+            (pick.choice(_OTHER_NAMES) + sign + quote, value, quote), (pick.choice(_NAMES) + sign, f"{some[0]}_{some[1]}({some[2]})", ""),
+            (pick.choice(_NAMES) + " ", "-".join(some[:pick.randint(2, 4)]), "")))
     at = text.find(" ", pick.randint(0, max(0, len(text) - 200))) + 1
     before, after = text[max(0, at - 60):at], text[at:at + 60]
     start = len(before) + len(lead)

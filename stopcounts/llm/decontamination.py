@@ -60,9 +60,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
 
     Every row of ``docs`` stays, repeated ones too.  A document is contaminated
     when at least ``share`` per cent of its words, and at least one, are hit.
-    An empty benchmark hits nothing.
+    An empty benchmark hits nothing.  Columns of ``docs`` that have the name of a
+    result are replaced.
     """
-    columns = docs.columns
+    columns = [c for c in docs.columns if c.lower() not in ("n_words", "n_hit", "items", "contaminated")]
     windows = staged(benchmark_windows(benchmark, width), "benchmark-windows")
     widths = sorted(r["width"] for r in windows.select("width").distinct().collect())  # at most `width` values
     read = docs.select(F.struct(*columns).alias("doc"), F.xxhash64("doc_id", "text").alias("key"), words(F.col("text")).alias("words"))
@@ -86,8 +87,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, columns unchanged, that are not contaminated."""
-    checked = contamination(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")), benchmark)
-    return checked.where(~F.col("contaminated")).select("row.*")
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    checked = contamination(docs.select("doc_id", "text", F.struct(F.lit(0), *others).alias("rest")), benchmark)
+    return checked.where(~F.col("contaminated")).select(*[F.col("rest")[c].alias(c) if c in others else c for c in docs.columns])
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ task's memory bounded.
 from __future__ import annotations
 
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,11 @@ from pyspark.sql import functions as F
 
 from stopcounts.llm.components import components
 from stopcounts.llm.hashing import set_digest, shingles, word_hashes
-from stopcounts.llm.storage import small_or_shuffled, staged
+from stopcounts.llm.storage import in_small_batches, small_or_shuffled, staged
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent
+PART_SHINGLES = 2_000_000  # that a task compares before it passes them on
 BLOCK = 5_000  # sets of a family that one task indexes at most, from either side
 
 
@@ -63,30 +65,37 @@ def _describe(batches, words: int):
 
 
 def _first_shingles(batches, words: int, similarity: int):
-    """The smallest shingles of every set, with those met twice in a batch counted at once.
+    """The smallest shingles of every set, with those met twice in a part of the task counted at once.
 
     A row (set, token, 0) says that the set has the token; set 0 stands for
-    several sets of the batch.  A row (set, set, hits) carries what the batch
-    has already settled.  A token in every document thus costs a row a batch.
+    several sets of the part.  A row (set, set, hits) carries what the part
+    has already settled.  A token in every document thus costs a row a part.
     """
-    for batch in batches:
-        own = {digest: found for _, digest, found in _sets(batch, words)}
-        if not own:
-            continue
-        firsts = [found[:len(found) - _required(len(found), similarity) + max(1, len(found) // 20)] for found in own.values()]
-        ids = np.fromiter(own, dtype=np.int64, count=len(own))
-        owner = np.repeat(np.arange(len(ids)), [len(x) for x in firsts])
-        tokens, place, counts = np.unique(np.concatenate(firsts), return_inverse=True, return_counts=True)
-        several = counts[place] > 1
-        hits = np.bincount(owner[several], minlength=len(ids))
-        holder = np.zeros(len(tokens), dtype=np.int64)
-        holder[place[~several]] = ids[owner[~several]]
-        some = hits > 0
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([holder, ids[some]])),
-             pa.array(np.concatenate([tokens.view(np.int64), ids[some]])),
-             pa.array(np.concatenate([np.zeros(len(tokens), dtype=np.int64), hits[some]]))],
-            names=["set_id", "token", "hits"])
+    own, held = {}, 0
+    for batch in chain(batches, [None]):
+        for _, digest, found in _sets(batch, words) if batch else ():
+            if digest not in own:
+                own[digest] = found[:len(found) - _required(len(found), similarity) + max(1, len(found) // 20)].copy()
+                held += len(own[digest])
+        if own and (held >= PART_SHINGLES or not batch):
+            yield _counted_at_once(own)
+            own, held = {}, 0
+
+
+def _counted_at_once(own: dict[int, np.ndarray]) -> pa.RecordBatch:
+    ids, firsts = np.fromiter(own, dtype=np.int64, count=len(own)), list(own.values())
+    owner = np.repeat(np.arange(len(ids)), [len(x) for x in firsts])
+    tokens, place, counts = np.unique(np.concatenate(firsts), return_inverse=True, return_counts=True)
+    several = counts[place] > 1
+    hits = np.bincount(owner[several], minlength=len(ids))
+    holder = np.zeros(len(tokens), dtype=np.int64)
+    holder[place[~several]] = ids[owner[~several]]
+    some = hits > 0
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate([holder, ids[some]])),
+         pa.array(np.concatenate([tokens.view(np.int64), ids[some]])),
+         pa.array(np.concatenate([np.zeros(len(tokens), dtype=np.int64), hits[some]]))],
+        names=["set_id", "token", "hits"])
 
 
 def _all_shingles(batches, words: int):
@@ -181,7 +190,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarit
     of fewer than ``words`` words is one shingle.  Repeated rows each get a row.
     Sets are told apart by a 64-bit digest.
     """
-    docs = docs.select("doc_id", "text")
+    docs = in_small_batches(docs.select("doc_id", "text"))
     key = docs.schema["doc_id"].dataType.simpleString()
     described = staged(docs.mapInArrow(partial(_describe, words=words), f"doc_id {key}, n_shingles long, set_id long"), "sets")
     sets = described.where("set_id IS NOT NULL").groupBy("set_id").agg(

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopcounts.llm.storage import staged
+from stopcounts.llm.storage import in_small_batches, staged
 from stopcounts.llm.tokens import encoder, tokenizer_file
 
 SEQUENCE_TOKENS = 1024
@@ -146,7 +146,7 @@ def _cut(batches, tokenizer: str, end_id: int, size: int):
                 numbers[length] += 1
                 start = stop
             held += len(ids)
-            if held > 8_000_000:
+            if held > 2_000_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)], names=[n for n, _ in fields])
                 rows, held = [], 0
         if rows:
@@ -173,7 +173,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
     A null text is empty and still has its end id.  ``ids`` are little-endian
     unsigned 32-bit integers.
     """
-    return staged(docs.select("doc_id", "text").mapInArrow(partial(_cut, tokenizer=tokenizer, end_id=end_id, size=size), PIECES), "pieces")
+    return staged(in_small_batches(docs).select("doc_id", "text").mapInArrow(partial(_cut, tokenizer=tokenizer, end_id=end_id, size=size), PIECES), "pieces")
 
 
 def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopcounts.llm.storage import in_small_batches
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
@@ -332,7 +334,7 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
     Spans are ``kind:start:end`` in characters, end exclusive.  A null text is empty.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(
         partial(_scan, tagger=tagger), f"doc_id {key}, n_assign long, n_access long, n_hex long, base string, spans string")
 
 
@@ -355,7 +357,7 @@ def _redact(batches, tagger: SecretTagger, mark: str):
 
 def redact_secrets(docs: DataFrame, tagger: SecretTagger, mark: str = "[secret]") -> DataFrame:
     """``docs``, columns unchanged, with ``mark`` in place of every secret in ``text``."""
-    return docs.mapInArrow(partial(_redact, tagger=tagger, mark=mark), docs.schema)
+    return in_small_batches(docs).mapInArrow(partial(_redact, tagger=tagger, mark=mark), docs.schema)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

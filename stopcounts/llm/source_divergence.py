@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stopcounts.llm.storage import staged
+from stopcounts.llm.storage import in_small_batches, staged
 
 MIN_DOCUMENTS = 30
 SMOOTHING = 5
@@ -76,7 +76,7 @@ def _count_words(batches):
 def term_counts(documents: DataFrame) -> DataFrame:
     """``n`` occurrences and ``docs`` for each ``lang``, ``source`` and ``term``; every source also has an empty term."""
     read = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    found = read.mapInArrow(_count_words, "lang string, source string, term string, n long, docs long")
+    found = in_small_batches(read).mapInArrow(_count_words, "lang string, source string, term string, n long, docs long")
     return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 

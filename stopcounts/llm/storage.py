@@ -9,6 +9,7 @@ from stopcounts.config import fresh_path
 
 # Rows of a few numbers that may be broadcast: at most some 60 MB in each executor.
 BROADCAST_ROWS = 1_000_000
+BATCH_BYTES = "4m"
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -24,3 +25,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def small_or_shuffled(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a stored table for broadcast if it has at most ``limit`` rows; else leave the join to Spark."""
     return F.broadcast(df) if df.count() <= limit else df
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``; from now on its session hands Python batches of a few megabytes, however long texts are.
+
+    A batch is otherwise bounded by rows alone, and both the executor and its
+    Python workers hold several of them.  A bound that the session already has stays.
+    """
+    bound = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if docs.sparkSession.conf.get(bound, None) is None:
+        docs.sparkSession.conf.set(bound, BATCH_BYTES)
+    return docs

@@ -71,7 +71,10 @@ class TextEncoder:
         return np.array([x.id for x in self.model.tokenize(shown)], dtype=_ID).tobytes()
 
     def _split(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text)))
+        pieces = self.pattern.findall(text)
+        if len(pieces) == 1:  # remembered as a word
+            return self._piece(pieces[0])
+        return b"".join(map(self.pieces.__getitem__, pieces))
 
     def _plain_word(self, word: str) -> bytes:
         if word and max(word) >= "\u0250":  # case and composition beyond Latin letters are left to the library

@@ -21,6 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopcounts.llm.storage import in_small_batches
+
 SAMPLE = 1500  # labelled documents of each class that the model learns from
 SAMPLE_CHARS = 20_000  # of each of them; texts to be scored are always read whole
 WINDOW_WORDS = 8
@@ -153,7 +155,7 @@ def _score(frames, model: CompressionScore):
 def score_documents(docs: DataFrame, model: CompressionScore) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every row; a null text counts as empty."""
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", held_out().alias("held_out"), "text").mapInPandas(
+    return in_small_batches(docs).select("doc_id", held_out().alias("held_out"), "text").mapInPandas(
         partial(_score, model=model), f"doc_id {key}, held_out boolean, score double").withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -165,7 +167,7 @@ def _without_toxic(batches, model: CompressionScore):
 
 def drop_toxic(docs: DataFrame, model: CompressionScore) -> DataFrame:
     """The rows of ``docs``, columns unchanged, that the model does not call toxic."""
-    return docs.mapInArrow(partial(_without_toxic, model=model), docs.schema)
+    return in_small_batches(docs).mapInArrow(partial(_without_toxic, model=model), docs.schema)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

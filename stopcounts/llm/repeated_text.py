@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopcounts.llm.hashing import BYTE_CODES, INVERSE_BASE, U64, mix, powers
-from stopcounts.llm.storage import BROADCAST_ROWS, staged
+from stopcounts.llm.storage import in_small_batches, staged
 
 LENGTH = 400
 ANCHOR_BYTES = 200
@@ -194,9 +194,9 @@ def _keep_rest(batches, length: int):
 
 
 def _by_text(docs: DataFrame, rows: DataFrame, name: str, how: str) -> DataFrame:
-    """Join each text with its ``rows`` as one list; few enough of them are broadcast."""
+    """Join each text with its ``rows`` as one list."""
     held = rows.groupBy("key").agg(F.collect_list(F.struct(*[c for c in rows.columns if c != "key"])).alias(name))
-    return docs.join(F.broadcast(held) if rows.count() <= BROADCAST_ROWS else held, "key", how)
+    return in_small_batches(docs.join(held, "key", how))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR_BYTES) -> DataFrame:
@@ -205,7 +205,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR_B
     All repeats are judged on the input: every copy of a repeated string goes.
     A null text is empty; repeated rows are copies of each other.
     """
-    docs = docs.select("doc_id", "text").withColumn("key", F.xxhash64("doc_id", "text"))
+    docs = in_small_batches(docs).select("doc_id", "text").withColumn("key", F.xxhash64("doc_id", "text"))
     found = staged(docs.select("key", "text").mapInArrow(
         partial(_list_blocks, length=length, anchor=anchor), ", ".join(f"{c} long" for c in BLOCKS)), "text-blocks")
     counted = staged(found.groupBy("anchor", "block").agg(

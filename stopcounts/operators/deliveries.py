@@ -49,8 +49,8 @@ def merge_deliveries(spark: SparkSession, target: str, batch: DataFrame, exists:
     it is newer.  Lines of the delivery that is already stored are added to it,
     since a delivery may land in several parts; a line that is stored already,
     or an older delivery, changes nothing, so reapplying a batch is a no-op.
-    Only the changed files' partitions are rewritten (dynamic partition
-    overwrite).  ``prepare`` may transform the new rows (for example validate
+    Only the partitions of the batch's files are read, and only those of changed
+    files are rewritten (dynamic partition overwrite).  ``prepare`` may transform the new rows (for example validate
     and clean them) as long as it keeps ``file_key``, ``loaded_at`` and
     ``src_line`` and every file keeps at least one row.  Returns the number of
     files changed.
@@ -58,7 +58,8 @@ def merge_deliveries(spark: SparkSession, target: str, batch: DataFrame, exists:
     rows = current_rows(batch).withColumn("file_key", file_key(F.col("dataset_name"), F.col("src_file")))
     line = ["file_key", "loaded_at", "src_line"]
     if exists:
-        stored = spark.read.parquet(target)
+        keys = [r[0] for r in rows.select("file_key").distinct().collect()]  # one short key for each file of the batch
+        stored = spark.read.parquet(target).where(F.col("file_key").isin(keys))
         latest = stored.groupBy("file_key").agg(F.max("loaded_at").alias("stored_at"))
         rows = rows.join(latest, "file_key", "left").where(
             F.col("stored_at").isNull() | (F.col("loaded_at") >= F.col("stored_at"))).drop("stored_at")

@@ -8,6 +8,7 @@ calendar, are offered size-checked for broadcast joins.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +34,21 @@ TABLES = (
 
 
 class Inputs:
-    """Lazy handles on the input tables found in ``folder``."""
+    """Lazy handles on the input tables found in ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``before``, rows that arrived at that moment or later are left out, as if the
+    tables had been read then; tables without a time of arrival are whole.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, before: dt.datetime | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.before = before
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        df = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        arrival = next((c for c in ("loaded_at", "received_at") if c in df.columns), None)
+        return df.where(F.col(arrival) < F.lit(self.before)) if self.before and arrival else df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:

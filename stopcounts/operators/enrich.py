@@ -19,9 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopcounts.functions import text
-from stopcounts.functions.geo import haversine_m
+from stopcounts.functions.geo import EARTH_RADIUS_M, haversine_m
 from stopcounts.operators.aggregate import per_dataset, stop_key
 
+# Service area of the agencies, in degrees.
+SERVICE_AREA = {"lat": (32.0, 42.5), "lon": (-124.5, -114.0)}
+FAR_FROM_FEED_M = 100.0
+
 STOP_FIELDS = ("dataset_id", "stop_id", "stop_name", "stop_lat", "stop_lon")
 
 
@@ -185,6 +189,41 @@ def unmatched_stops(rows: DataFrame, feed: DataFrame) -> DataFrame:
     return j.select("dataset_id", "stop_key", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def _cells(lat: Column, lon: Column, size: float) -> tuple[Column, ...]:
+    """The cube of ``size`` metres that a place on the globe lies in; it has no seams at any latitude or longitude."""
+    p, q = F.radians(lat), F.radians(lon)
+    return tuple(F.floor(v * (EARTH_RADIUS_M / size)) for v in (F.cos(p) * F.cos(q), F.cos(p) * F.sin(q), F.sin(p)))
+
+
+def match_by_location(unmatched: DataFrame, rows: DataFrame, feed: DataFrame, within_m: float = FAR_FROM_FEED_M) -> DataFrame:
+    """The feed stop at the place of each unmatched stop, if there is exactly one within reach.
+
+    ``unmatched`` comes from :func:`unmatched_stops`, ``rows`` from :func:`stop_rows`.
+    A stop may have several places.  Each is looked up in its own cube of space and the
+    26 around it, so that only near stops are ever compared.  Between several feed stops
+    nothing is guessed: all feed columns are null, and ``candidates`` says how many there are.
+    """
+    wanted = unmatched.where(F.col("reason") != "no_feed")
+    places = rows.where(F.col("stop_lat").isNotNull() & F.col("stop_lon").isNotNull()).select(
+        "dataset_id", "stop_key", "stop_lat", "stop_lon").distinct().join(wanted, ["dataset_id", "stop_key"], "left_semi")
+    axes, size = ("x", "y", "z"), within_m * 1.01  # a little more than the distance, against rounding
+    near = places.withColumns(dict(zip(axes, _cells(F.col("stop_lat"), F.col("stop_lon"), size))))
+    for axis in axes:
+        near = near.withColumn(axis, F.explode(F.array(*[F.col(axis) + k for k in (-1, 0, 1)])))
+    stops = _feed_by_id(feed).withColumnRenamed("stop_id", "feed_stop_id")
+    stops = stops.withColumns(dict(zip(axes, _cells(F.col("feed_lat"), F.col("feed_lon"), size))))
+    found = near.join(stops, ["dataset_id", *axes]).withColumn(
+        "distance_m", haversine_m(F.col("stop_lat"), F.col("stop_lon"), F.col("feed_lat"), F.col("feed_lon"))).where(F.col("distance_m") <= within_m)
+    per_stop = found.groupBy("dataset_id", "stop_key").agg(
+        F.count_distinct("feed_stop_id").alias("candidates"),
+        F.min(F.struct("distance_m", "feed_stop_id", "feed_name", "feed_lat", "feed_lon")).alias("nearest"))
+    only = F.when(F.col("candidates") == 1, F.col("nearest"))
+    return wanted.join(per_stop, ["dataset_id", "stop_key"], "left").select(
+        "dataset_id", "stop_key", "reason", F.coalesce("candidates", F.lit(0)).alias("candidates"), only["feed_stop_id"].alias("feed_stop_id"),
+        only["feed_name"].alias("feed_stop_name"), only["feed_lat"].alias("feed_stop_lat"), only["feed_lon"].alias("feed_stop_lon"),
+        only["distance_m"].alias("distance_m"))
+
+
 def enrichment_provenance(registry: DataFrame, resolved: DataFrame) -> DataFrame:
     """Per registered dataset: 1 if any released stop took its name / coordinates from the feed."""
     flags = resolved.groupBy("dataset_id").agg(
@@ -198,9 +237,9 @@ def enrichment_provenance(registry: DataFrame, resolved: DataFrame) -> DataFrame
     )
 
 
-# Service area of the agencies, in degrees.
-SERVICE_AREA = {"lat": (32.0, 42.5), "lon": (-124.5, -114.0)}
-FAR_FROM_FEED_M = 100.0
+def in_service_area(lat: Column, lon: Column) -> Column:
+    """Whether a place lies in the service area, its limits included; null without coordinates."""
+    return lat.between(*SERVICE_AREA["lat"]) & lon.between(*SERVICE_AREA["lon"])
 
 
 def coordinate_sanity_check(clean_daily: DataFrame, feed: DataFrame) -> DataFrame:
@@ -210,9 +249,7 @@ def coordinate_sanity_check(clean_daily: DataFrame, feed: DataFrame) -> DataFram
     ).distinct()
     j = pairs.join(_feed_by_id(feed), ["dataset_id", "stop_id"], "left")
     dist = haversine_m(F.col("stop_lat"), F.col("stop_lon"), F.col("feed_lat"), F.col("feed_lon"))
-    (lat0, lat1), (lon0, lon1) = SERVICE_AREA["lat"], SERVICE_AREA["lon"]
-    outside = (F.col("stop_lat") < lat0) | (F.col("stop_lat") > lat1) | (F.col("stop_lon") < lon0) | (F.col("stop_lon") > lon1)
-    issue = F.when(outside, F.lit("outside_area")).when(F.col("distance_m") > FAR_FROM_FEED_M, F.lit("far_from_feed"))
+    issue = F.when(~in_service_area(F.col("stop_lat"), F.col("stop_lon")), F.lit("outside_area")).when(F.col("distance_m") > FAR_FROM_FEED_M, F.lit("far_from_feed"))
     return (
         j.withColumn("distance_m", F.when(F.col("feed_lat").isNotNull(), dist))
         .withColumn("issue", issue)

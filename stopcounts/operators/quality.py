@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +55,21 @@ def missing_service_days(clean_daily: DataFrame, holidays: DataFrame) -> DataFra
     return cal.with_day_type(missing, "service_date", holidays).select("dataset_id", "service_date", "day_type")
 
 
+def coverage_calendar(*dated: DataFrame) -> DataFrame:
+    """Per dataset and month: days inside its collected range, days with a record, and their share.
+
+    ``dated`` are tables with ``dataset_id`` and ``service_date``; a day counts once however
+    many of them have it.  Months without any record appear if the range spans them.
+    """
+    days = reduce(DataFrame.union, [df.select("dataset_id", "service_date").distinct() for df in dated]).distinct()
+    per_month = days.groupBy("dataset_id", cal.month_start(F.col("service_date")).alias("month")).agg(F.count("*").cast("int").alias("found"))
+    months = dataset_date_range(days).select("*", F.explode(F.sequence(cal.month_start(F.col("start_date")), "end_date", F.expr("interval 1 month"))).alias("month"))
+    in_range = (F.datediff(F.least("end_date", F.last_day("month")), F.greatest("start_date", "month")) + 1).cast("int")
+    return months.join(per_month, ["dataset_id", "month"], "left").select(
+        "dataset_id", "month", in_range.alias("days_in_range"), F.coalesce("found", F.lit(0)).alias("days_with_records"),
+    ).withColumn("share", F.col("days_with_records") / F.col("days_in_range"))
+
+
 def busiest_stops(averages: DataFrame, n: int = 10) -> DataFrame:
     """Each dataset's ``n`` stops with the highest average weekday boardings.
 

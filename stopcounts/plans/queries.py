@@ -628,3 +628,47 @@ def geojson_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     from stopcounts.sources.geojson import parse_features, rejected_lines
 
     return rejected_lines(parse_features(Inputs(spark, folder).stop_features))
+
+
+def stop_release_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in the stop-level release since the start of 2025: records added, removed or with other averages."""
+    from stopcounts.operators.comparisons import release_diff
+    from stopcounts.plans.publish import publish_release
+
+    old = publish_release(spark, Inputs(spark, folder, before=FIRST_LOAD_CUTOFF), config.output_path(spark, "earlier_release"))
+    new = publish_release(spark, Inputs(spark, folder), config.output_path(spark, "release"))
+    return release_diff(old["release"], new["release"])
+
+
+def activity_by_grid_cell(spark: SparkSession, folder: str) -> DataFrame:
+    """Released stop activity of all agencies per square kilometre and day type."""
+    from stopcounts.operators.comparisons import activity_by_grid_cell as by_cell
+    from stopcounts.plans.publish import publish_release
+
+    return by_cell(publish_release(spark, Inputs(spark, folder), config.output_path(spark, "release"))["release"])
+
+
+def year_over_year_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly stop activity of each dataset against the same month a year earlier."""
+    from stopcounts.operators.comparisons import year_over_year
+
+    return year_over_year(agg.monthly_stop_averages(_stop_days(Inputs(spark, folder))))
+
+
+def dataset_coverage_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of days with records per dataset and month."""
+    from stopcounts.operators import quality
+
+    t = Inputs(spark, folder)
+    return quality.coverage_calendar(_clean_daily(t), agg.count_transactions(_taps(t), t.holidays))
+
+
+def enrich_by_stop_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Stops that neither ID nor name connects to the feed, matched by their place."""
+    from stopcounts.operators import enrich
+    from stopcounts.plans.release import all_stop_rows, standardize
+
+    s = standardize(Inputs(spark, folder))
+    rows = config.materialize(all_stop_rows(s, with_features=False).select(
+        "dataset_id", "stop_key", "stop_lat", "stop_lon").distinct(), spark, "stop_places")
+    return enrich.match_by_location(enrich.unmatched_stops(rows, s.feed), rows, s.feed)

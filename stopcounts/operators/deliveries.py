@@ -27,13 +27,13 @@ def latest_deliveries(df: DataFrame, file_keys=FILE_KEYS, loaded_col: str = "loa
 def current_rows(df: DataFrame, file_keys=FILE_KEYS, loaded_col: str = "loaded_at") -> DataFrame:
     """Distinct rows of each file's latest delivery.
 
-    Rows are deduplicated on all columns (the one shuffle of the facts, hashed
-    on every column so no key is hot); the latest delivery of each file comes
-    from a small per-file aggregate that is semi-joined back (broadcast by
-    adaptive execution when small, a skew-aware shuffle join otherwise).
+    Superseded rows go first, by a semi-join with one row per file (broadcast by
+    adaptive execution when small, a skew-aware shuffle join otherwise), so that
+    they are never shuffled.  What is left is deduplicated on all columns, hashed
+    on every column so that no key is hot.
     """
     latest = latest_deliveries(df, file_keys, loaded_col)
-    return df.distinct().join(latest, [*file_keys, loaded_col], "left_semi").select(*df.columns)
+    return df.join(latest, [*file_keys, loaded_col], "left_semi").select(*df.columns).distinct()
 
 
 def file_key(dataset_name, src_file):

@@ -132,6 +132,11 @@ def stop_rows(*inputs: DataFrame) -> DataFrame:
     return out.where(F.col("stop_key").isNotNull())
 
 
+def _no_match(key: Column) -> Column:
+    """A join key that no ID or name equals; unlike nulls, such keys spread over all tasks."""
+    return F.concat(F.lit("\0"), key)
+
+
 def resolve_stops(rows: DataFrame, feed: DataFrame) -> DataFrame:
     """Resolve every (dataset, stop key) to a final stop.
 
@@ -142,7 +147,7 @@ def resolve_stops(rows: DataFrame, feed: DataFrame) -> DataFrame:
     per_key = stop_summaries(rows, ("dataset_id", "stop_key")).withColumn(
         "own_id", F.when(F.col("stop_key").startswith("id:"), F.expr("substring(stop_key, 4)"))
     ).withColumn(
-        "name_key", F.when(F.col("stop_key").startswith("name:"), F.expr("substring(stop_key, 6)"))
+        "name_key", F.when(F.col("stop_key").startswith("name:"), F.expr("substring(stop_key, 6)")).otherwise(_no_match(F.col("stop_key")))
     )
     named = per_key.join(feed_names(feed), ["dataset_id", "name_key"], "left")
     keyed = named.withColumn("final_id", F.coalesce(F.col("own_id"), F.col("feed_stop_id"))).withColumn(
@@ -156,7 +161,8 @@ def resolve_stops(rows: DataFrame, feed: DataFrame) -> DataFrame:
         F.max("max_pair").alias("max_pair"),
         F.sort_array(F.collect_set("stop_key")).alias("merged_keys"),
     )
-    with_feed = merged.join(_feed_by_id(feed), ["dataset_id", "stop_id"], "left")
+    merged = merged.withColumn("feed_id", F.coalesce("stop_id", _no_match(F.col("final_key"))))
+    with_feed = merged.join(_feed_by_id(feed).withColumnRenamed("stop_id", "feed_id"), ["dataset_id", "feed_id"], "left")
     return _finish(with_feed).select(
         "dataset_id", "final_key", "stop_id", "stop_name", "stop_lat", "stop_lon",
         "name_from_feed", "coords_from_feed", "merged_keys",

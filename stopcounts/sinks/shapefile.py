@@ -1,33 +1,41 @@
 """Zipped point shapefiles, one per group (for example per organisation).
 
-A shapefile is one file per group, so each group is written by one task:
-rows are hash-partitioned by the group column and sorted within partitions,
-and an Arrow pass walks the sorted batches, encoding each group's features
-as it goes.  The .shp/.shx headers need the feature count and bounding box,
-so a group's encoded records are held until the group ends; they are the
-release's stop rows (one per stop, day type and period), not the facts.
-Each zip is staged and then moved into place, so a retried task replaces
-its own output.  The result is a manifest with one row per group.
+A shapefile is one file per group, but no task holds a group's rows.  The headers need
+the number of records, their bounds and the width of every attribute, and with these
+known, every record has a fixed place.  So a first pass measures the rows and sums up per
+group; then blocks of rows are encoded in parallel, each from its own record number on;
+and one task per group streams the finished blocks into the zip, one at a time.  Each zip
+is staged and then moved into place, so a retried task replaces its own output.  The
+result is a manifest with one row per group.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import re
 import struct
+import zipfile
 from decimal import Decimal
+from functools import partial
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopcounts import config
 from stopcounts.sinks.files import filesystem
 
 MANIFEST_SCHEMA = "group_value string, feature_count bigint, path string, field_names array<string>"
+BLOCK_ROWS = 20_000
 
 # Field name length limit of the dBASE attribute table.
 DBF_NAME_LIMIT = 10
 # Longest text field dBASE allows, in bytes.
 DBF_TEXT_LIMIT = 254
+DBF_NUMBER_LIMIT = 255
 
 # ESRI WKT of WGS 84 geographic coordinates, written as the .prj part.
 WGS84_PRJ = (
@@ -55,11 +63,6 @@ def _safe_name(value: str) -> str:
     return f"{base}-{hashlib.sha1((value or '').encode()).hexdigest()[:8]}"
 
 
-def _shp_header(file_words: int, bbox) -> bytes:
-    head = struct.pack(">7i", 9994, 0, 0, 0, 0, 0, file_words)
-    return head + struct.pack("<2i4d4d", 1000, 1, *bbox, 0.0, 0.0, 0.0, 0.0)
-
-
 def _text_pieces(text: str) -> list[str]:
     """The text in pieces that each fit one dBASE field, cut between characters."""
     pieces, raw = [], text.encode("utf-8")
@@ -70,132 +73,110 @@ def _text_pieces(text: str) -> list[str]:
     return [*pieces, raw.decode("utf-8")]
 
 
-def fit_text(columns, kinds, rows):
-    """Columns, kinds and rows with long texts carried on in further columns of the same name."""
-    out_columns, out_kinds, values = [], [], []
-    for i, (column, kind) in enumerate(zip(columns, kinds)):
-        cells = [r[i] for r in rows]
-        pieces = [[None] if v is None else _text_pieces(str(v)) for v in cells] if kind == "C" else [[v] for v in cells]
-        for n in range(max(map(len, pieces), default=1)):
-            out_columns.append(column)
-            out_kinds.append(kind)
-            values.append([p[n] if n < len(p) else None for p in pieces])
-    return out_columns, out_kinds, list(zip(*values))
+def _number_text(value) -> str:
+    """All digits of a number, without an exponent unless they exceed a field."""
+    digits = format(Decimal(repr(value) if isinstance(value, float) else value), "f")
+    return digits if len(digits) <= DBF_NUMBER_LIMIT else repr(float(value))
 
 
-def _number_text(value) -> str:
-    """All digits of a number, without an exponent."""
-    return format(Decimal(repr(value) if isinstance(value, float) else value), "f")
-
-
-def _dbf(names, kinds, rows) -> bytes:
-    import datetime as dt
-
-    rows = [[_number_text(v) if kind == "N" and v is not None else v for v, kind in zip(r, kinds)] for r in rows]
-    widths = []
-    for i, kind in enumerate(kinds):
-        if kind == "C":
-            longest = max((len(str(r[i]).encode("utf-8")) for r in rows if r[i] is not None), default=1)
-            widths.append(max(longest, 1))
-        elif kind == "D":
-            widths.append(8)
-        else:
-            widths.append(max((len(r[i]) for r in rows if r[i] is not None), default=1))
-    today = dt.date.today()
-    header = struct.pack("<B3BIHH20x", 3, today.year - 1900, today.month, today.day, len(rows),
-                         32 + 32 * len(names) + 1, 1 + sum(widths))
-    fields = b""
-    for i, (name, kind, width) in enumerate(zip(names, kinds, widths)):
-        decimals = max((len(r[i].partition(".")[2]) for r in rows if r[i]), default=0) if kind == "N" else 0
-        fields += struct.pack("<11sc4xBB14x", name.encode("ascii", "replace"), kind.encode(), width, decimals)
-    body = bytearray(header + fields + b"\r")
-    for r in rows:
-        body += b" "
-        for value, kind, width in zip(r, kinds, widths):
-            if value is None:
-                body += b" " * width
-            elif kind == "C":
-                body += str(value).encode("utf-8").ljust(width, b" ")
-            elif kind == "D":
-                body += value.strftime("%Y%m%d").encode()
-            else:
-                body += value.rjust(width).encode()
-    body += b"\x1a"
-    return bytes(body)
-
-
-def encode_shapefile(points, names, kinds, rows) -> dict[str, bytes]:
-    """The .shp, .shx, .dbf, .prj and .cpg parts of a point shapefile."""
-    xs = [p[0] for p in points]
-    ys = [p[1] for p in points]
-    bbox = (min(xs), min(ys), max(xs), max(ys)) if points else (0.0, 0.0, 0.0, 0.0)
-    n = len(points)
-    shp = bytearray(_shp_header((100 + 28 * n) // 2, bbox))
-    shx = bytearray(_shp_header((100 + 8 * n) // 2, bbox))
-    for i, (x, y) in enumerate(points):
-        offset_words = (100 + 28 * i) // 2
-        shx += struct.pack(">2i", offset_words, 10)
-        shp += struct.pack(">2i", i + 1, 10) + struct.pack("<i2d", 1, x, y)
-    return {"shp": bytes(shp), "shx": bytes(shx), "dbf": _dbf(names, kinds, rows),
-            "prj": WGS84_PRJ.encode(), "cpg": b"UTF-8"}
-
-
-def _writer(target: str, group_col: str, lon: str, lat: str, columns, kinds):
-    def flush(group, points, rows):
-        import io
-        import zipfile
-
-        from pyspark import TaskContext
+def _cells(value, kind: str) -> list[bytes]:
+    """A value as it stands in its field; a long text takes several fields."""
+    if value is None:
+        return [b""]
+    if kind == "D":
+        return [value.strftime("%Y%m%d").encode()]
+    return [t.encode() for t in ([_number_text(value)] if kind == "N" else _text_pieces(str(value)))]
+
+
+MEASURES = "group_value string, block bigint, field int, piece int, width int, decimals int, n bigint, west double, south double, east double, north double"
 
+
+def _measure(batches, kinds: list[str]):
+    """Widths of the fields of each group (field, piece), and size and bounds of each block (field -1)."""
+    for batch in batches:
+        found: dict[tuple, list] = {}
+        groups, blocks, xs, ys, *columns = (c.to_pylist() for c in batch.columns)
+        for group, block, x, y, *values in zip(groups, blocks, xs, ys, *columns):
+            n, west, south, east, north = found.get((group, block, -1, 0), (0, x, y, x, y))
+            found[group, block, -1, 0] = [n + 1, min(west, x), min(south, y), max(east, x), max(north, y)]
+            for field, (value, kind) in enumerate(zip(values, kinds)):
+                for piece, cell in enumerate(_cells(value, kind)):
+                    width, decimals = found.get((group, None, field, piece), (1, 0))
+                    part = len(cell.partition(b".")[2]) if kind == "N" and b"e" not in cell else 0
+                    found[group, None, field, piece] = [max(width, len(cell)), max(decimals, part)]
+        rows = [(*key, *(v if key[2] >= 0 else (None, None)), *(v if key[2] < 0 else (None,) * 5)) for key, v in found.items()]
+        types = (pa.string(), pa.int64(), *[pa.int32()] * 4, pa.int64(), *[pa.float64()] * 4)
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[m.split()[0] for m in MEASURES.split(", ")])
+
+
+def _shape_header(size: int, bounds) -> bytes:
+    """The header of a .shp or .shx part of ``size`` bytes."""
+    return struct.pack(">7i", 9994, 0, 0, 0, 0, 0, size // 2) + struct.pack("<2i4d4d", 1000, 1, *bounds, 0.0, 0.0, 0.0, 0.0)
+
+
+def _table_header(names: list[str], kinds: list[str], fields: list[dict], n: int) -> bytes:
+    today = dt.date.today()
+    head = struct.pack("<B3BIHH20x", 3, today.year - 1900, today.month, today.day, n, 33 + 32 * len(fields), 1 + sum(f["width"] for f in fields))
+    return head + b"".join(struct.pack("<11sc4xBB14x", name.encode("ascii", "replace"), kinds[f["field"]].encode(), f["width"], f["decimals"])
+                           for name, f in zip(names, fields)) + b"\r"
+
+
+PARTS = ("shp", "shx", "dbf", "prj", "cpg")
+CHUNKS = pa.schema([("group_value", pa.string()), ("part", pa.int32()), ("start", pa.int64()), ("data", pa.binary()),
+                    ("feature_count", pa.int64()), ("field_names", pa.list_(pa.string()))])
+
+
+def _chunks(rows: list[tuple]) -> dict:
+    return {f.name: pa.array(c, f.type) for c, f in zip(zip(*rows), CHUNKS)}
+
+
+def _headers(batches, columns: list[str], kinds: list[str]):
+    """What stands in each part before the records, and after them."""
+    for batch in batches:
+        for group in batch.to_pylist():
+            n, bounds, fields = group["n"], [group[c] for c in ("west", "south", "east", "north")], group["fields"]
+            names = field_names([columns[f["field"]] for f in fields])
+            data = (_shape_header(100 + 28 * n, bounds), _shape_header(100 + 8 * n, bounds), _table_header(names, kinds, fields, n), WGS84_PRJ.encode(), b"UTF-8")
+            rows = [(group["group_value"], part, -1, text, n, names) for part, text in enumerate(data)]
+            yield pa.RecordBatch.from_pydict(_chunks([*rows, (group["group_value"], PARTS.index("dbf"), n, b"\x1a", n, names)]))
+
+
+def _encode_block(rows: pa.Table, head: pa.Table, kinds: list[str]) -> pa.Table:
+    """The records of one block, numbered from its start."""
+    [block] = head.to_pylist()
+    start, fields = block["start"], block["fields"]
+    group, _, xs, ys, *columns = (c.to_pylist() for c in rows.columns)
+    shp = b"".join(struct.pack(">2i", k + 1, 10) + struct.pack("<i2d", 1, x, y) for k, (x, y) in enumerate(zip(xs, ys), start))
+    shx = b"".join(struct.pack(">2i", 50 + 14 * k, 10) for k in range(start, start + len(xs)))
+    dbf = bytearray()
+    for values in zip(*columns):
+        cells = [_cells(value, kind) for value, kind in zip(values, kinds)]
+        dbf += b" "
+        for f in fields:
+            cell = cells[f["field"]][f["piece"]] if f["piece"] < len(cells[f["field"]]) else b""
+            dbf += cell.rjust(f["width"]) if kinds[f["field"]] == "N" else cell.ljust(f["width"])
+    return pa.table(_chunks([(group[0], part, start, bytes(data), None, None) for part, data in enumerate((shp, shx, dbf))]))
+
+
+def _write_zips(batches, target: str):
+    """Stream the chunks of each group, in order, into its zip."""
+    fs, root = filesystem(target)
+    fs.create_dir(f"{root}/_staging", recursive=True)
+    chunks = (row for batch in batches for row in zip(*(batch.column(f.name) for f in CHUNKS)))
+    for group, rows in groupby(chunks, key=lambda row: row[0].as_py()):
         base = _safe_name(group)
-        fitted, fitted_kinds, rows = fit_text(columns, kinds, rows)
-        names = field_names(fitted)
-        buf = io.BytesIO()
-        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-            for ext, data in encode_shapefile(points, names, fitted_kinds, rows).items():
-                zf.writestr(f"{base}.{ext}", data)
-        fs, root = filesystem(target)
-        attempt = TaskContext.get().attemptNumber() if TaskContext.get() else 0
-        staged = f"{root}/_staging/{base}-{attempt}.zip"
-        final = f"{root}/{base}.zip"
-        fs.create_dir(f"{root}/_staging", recursive=True)
-        with fs.open_output_stream(staged) as out:
-            out.write(buf.getvalue())
-        fs.move(staged, final)
-        return (group, len(points), f"{target.rstrip('/')}/{base}.zip", names)
-
-    def run(batches):
-        import pyarrow as pa
-
-        done = []
-        current, points, rows = None, [], []
-        started = False
-        for batch in batches:
-            data = batch.to_pydict()
-            for i in range(batch.num_rows):
-                g = data[group_col][i]
-                if started and g != current:
-                    done.append(flush(current, points, rows))
-                    points, rows = [], []
-                current, started = g, True
-                points.append((data[lon][i], data[lat][i]))
-                rows.append([data[c][i] for c in columns])
-            if done:
-                yield _manifest(pa, done)
-                done = []
-        if started:
-            yield _manifest(pa, [flush(current, points, rows)])
-
-    return run
-
-
-def _manifest(pa, entries):
-    groups, counts, paths, names = zip(*entries)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(groups, pa.string()), pa.array(counts, pa.int64()), pa.array(paths, pa.string()),
-         pa.array(names, pa.list_(pa.string()))],
-        ["group_value", "feature_count", "path", "field_names"],
-    )
+        staged = f"{root}/_staging/{base}-{TaskContext.get().taskAttemptId()}.zip"
+        with fs.open_output_stream(staged) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
+            for part, pieces in groupby(rows, key=lambda row: row[1].as_py()):
+                with archive.open(f"{base}.{PARTS[part]}", "w", force_zip64=True) as file:
+                    for _, _, _, data, n, names in pieces:
+                        file.write(data.as_buffer())
+                        count, fields = (n.as_py(), names.as_py()) if n.is_valid else (count, fields)
+        fs.move(staged, f"{root}/{base}.zip")
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([group], pa.string()), pa.array([count], pa.int64()), pa.array([f"{target.rstrip('/')}/{base}.zip"]), pa.array([fields], pa.list_(pa.string()))],
+            ["group_value", "feature_count", "path", "field_names"])
 
 
 def _kind(spark_type: str) -> str:
@@ -214,11 +195,35 @@ def write_shapefiles(df: DataFrame, target: str, by: str, lon: str = "stop_lon",
     further attributes).  The manifest is stored
     beside the zips and returned read back, so the zips are written once.
     """
+    spark = df.sparkSession
     columns = [c for c in df.columns if c not in (lon, lat)]
     kinds = [_kind(df.schema[c].dataType.simpleString()) for c in columns]
-    ordered = df.repartition(by).sortWithinPartitions(by)
-    manifest = ordered.mapInArrow(_writer(target, by, lon, lat, columns, kinds), MANIFEST_SCHEMA)
+    # Consecutive rows of a task form a block; the rows are stored so that all passes see the same blocks.
+    rows = df.select(F.col(by).cast("string").alias("group_value"), F.floor(F.monotonically_increasing_id() / BLOCK_ROWS).alias("block"),
+                     F.col(lon).cast("double").alias("x"), F.col(lat).cast("double").alias("y"), *[F.col(c).alias(f"c{k}") for k, c in enumerate(columns)])
+    rows = config.materialize(rows, spark, "shapefile_rows")
+    measured = config.materialize(rows.mapInArrow(partial(_measure, kinds=kinds), MEASURES), spark, "shapefile_measures")
+
+    widths = measured.where("field >= 0").groupBy("group_value", "field", "piece").agg(F.max("width").alias("width"), F.max("decimals").alias("decimals"))
+    fields = widths.groupBy(F.col("group_value").alias("owner")).agg(F.sort_array(F.collect_list(F.struct("field", "piece", "width", "decimals"))).alias("fields"))
+    earlier = Window.partitionBy("group_value").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = measured.where("field < 0").groupBy("group_value", "block").agg(
+        F.sum("n").alias("n"), F.min("west").alias("west"), F.min("south").alias("south"), F.max("east").alias("east"), F.max("north").alias("north"))
+    blocks = sizes.withColumn("start", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(fields, F.col("group_value").eqNullSafe(F.col("owner")))
+    groups = blocks.groupBy("group_value").agg(
+        F.sum("n").alias("n"), F.min("west").alias("west"), F.min("south").alias("south"), F.max("east").alias("east"), F.max("north").alias("north"),
+        F.first("fields").alias("fields"))
+
+    chunks = "group_value string, part int, start bigint, data binary, feature_count bigint, field_names array<string>"
+
+    def encode(own: pa.Table, head: pa.Table) -> pa.Table:
+        return _encode_block(own, head, kinds)
+
+    keys = ("group_value", "block")
+    records = rows.groupBy(*keys).cogroup(blocks.select(*keys, "start", "fields").groupBy(*keys)).applyInArrow(encode, chunks)
+    parts = records.union(groups.mapInArrow(partial(_headers, columns=columns, kinds=kinds), chunks))
+    manifest = parts.repartition("group_value").sortWithinPartitions("group_value", "part", "start").mapInArrow(partial(_write_zips, target=target), MANIFEST_SCHEMA)
     path = f"{target.rstrip('/')}/_manifest"
     manifest.write.mode("overwrite").parquet(path)
-    stored = df.sparkSession.read.schema(MANIFEST_SCHEMA).parquet(path)
+    stored = spark.read.schema(MANIFEST_SCHEMA).parquet(path)
     return stored.select(F.col("group_value").alias(by), "feature_count", "path", "field_names")

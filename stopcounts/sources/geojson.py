@@ -16,7 +16,7 @@ from stopcounts.functions.text import snake_case, trim_space
 
 RECORD_SEPARATOR = "\u001e"
 
-STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 FEATURE_SCHEMA = (
     "type string, geometry struct<type:string, coordinates:string>, properties map<string,string>"

@@ -77,11 +77,12 @@ def test_feature_lines_parse_and_reject(spark):
         ("f", 7, '{"type": "Feature", "geometry": null, "properties": {}}]'),
         ("f", 8, '{"type": "Feature", "geometry": null, "properties": {}}}'),
         ("f", 9, "{'type': 'Feature', 'geometry': null, 'properties': {}}"),
+        ("f", 10, '{"type": "Feature", "geometry": null, "properties": {"Avg Wkdy Ons": NaN}}'),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, body string")
     parsed = geojson_source.parse_features(df)
     rejected = geojson_source.rejected_lines(parsed).first()
-    assert (rejected["rejected_lines"], rejected["lines"]) == (7, 9)
+    assert (rejected["rejected_lines"], rejected["lines"]) == (8, 10)
     from stopcounts.operators.features import FEATURE_PROPERTIES
 
     rows = {r["line_no"]: r for r in geojson_source.feature_columns(parsed.where(F.col("_feature").isNotNull()), FEATURE_PROPERTIES).collect()}
@@ -193,15 +194,52 @@ def test_shapefile_parts_are_consistent(spark, tmp_dir):
     assert struct.unpack("<I", dbf[4:8])[0] == 2
 
 
-def test_shapefile_attributes_keep_long_texts_and_all_digits():
-    text, numbers = "é" * 300, [0.1234567890123, 12345678901234567890.0, -3]
-    columns, kinds, rows = shapefile.fit_text(["notes", "value"], ["C", "N"], [(text, n) for n in numbers])
-    assert columns == ["notes", "notes", "notes", "value"] and "".join(rows[0][:3]) == text
-    dbf = shapefile.encode_shapefile([(0, 0)] * 3, shapefile.field_names(columns), kinds, rows)["dbf"]
-    start, size = struct.unpack("<HH", dbf[8:12])
-    records = [dbf[start + size * i:start + size * (i + 1)] for i in range(3)]
-    assert [float(r[-dbf[32 * 4 + 16]:]) for r in records] == numbers
-    assert records[0][1:601].decode().replace(" ", "") == text
+def read_shapefile(path: str) -> tuple[list[tuple], list[tuple]]:
+    """Points and attribute texts of a zipped point shapefile, each record checked against the index."""
+    with zipfile.ZipFile(path) as zf:
+        shp, shx, dbf = (zf.read(next(n for n in zf.namelist() if n.endswith(e))) for e in (".shp", ".shx", ".dbf"))
+    n, start, size = struct.unpack("<IHH", dbf[4:12])
+    places = [struct.unpack(">2i", shx[k:k + 8]) for k in range(100, len(shx), 8)]
+    assert len(places) == n and len(dbf) == start + n * size + 1
+    points = []
+    for number, (words, length) in enumerate(places, 1):
+        assert struct.unpack(">2i", shp[2 * words:2 * words + 8]) == (number, length)
+        points.append(struct.unpack("<2d", shp[2 * words + 12:2 * words + 28]))
+    bounds = struct.unpack("<4d", shp[36:68])
+    assert bounds == (min(p[0] for p in points), min(p[1] for p in points), max(p[0] for p in points), max(p[1] for p in points))
+    widths, rows = [dbf[k + 16] for k in range(32, start - 1, 32)], []
+    for k in range(n):
+        at, row = start + size * k + 1, []
+        for width in widths:
+            row.append(dbf[at:at + width].decode().strip())
+            at += width
+        rows.append(tuple(row))
+    return points, rows
+
+
+def test_shapefile_attributes_keep_long_texts_and_all_digits(spark, tmp_dir):
+    text, numbers = "é" * 300, [0.1234567890123, 12345678901234567890.0, -3.0, 1e-300, None]
+    df = spark.createDataFrame([("Org", text, n, 1.0, 2.0) for n in numbers], "org string, notes string, value double, stop_lat double, stop_lon double")
+    [entry] = shapefile.write_shapefiles(df, tmp_dir, "org").collect()
+    assert entry["field_names"] == ["org", "notes", "notes_1", "notes_2", "value"]
+    _, rows = read_shapefile(entry["path"])
+    assert all("".join(r[1:4]) == text for r in rows)
+    assert sorted(float(r[4]) for r in rows if r[4]) == sorted(numbers[:4]) and len(rows) == 5
+
+
+def test_shapefile_blocks_join_to_one_table(spark, tmp_dir, monkeypatch):
+    """Records encoded in many blocks follow each other without a gap; a group without a name is a group."""
+    monkeypatch.setattr(shapefile, "BLOCK_ROWS", 7)
+    orgs = ["A", "B", None]
+    rows = [(orgs[k % 3 if k % 5 else 0], f"stop {k}" + "x" * (k % 40), k / 8, float(k % 90), -k / 4) for k in range(400)]
+    df = spark.createDataFrame(rows, "org string, stop_name string, avg double, stop_lat double, stop_lon double").repartition(3)
+    manifest = {r["org"]: r for r in shapefile.write_shapefiles(df, tmp_dir, "org").collect()}
+    assert manifest.keys() == set(orgs)
+    for org, entry in manifest.items():
+        points, found = read_shapefile(entry["path"])
+        got = sorted((name, float(avg), *point) for (_, name, avg), point in zip(found, points))
+        assert got == sorted((name, avg, lon, lat) for o, name, avg, lat, lon in rows if o == org)
+        assert entry["feature_count"] == len(got)
 
 
 def test_replaced_partition_may_become_empty(spark, tmp_dir):

@@ -28,10 +28,10 @@ _RIGHTS = (r"(?im)^[^\w\n]*(?:all rights reserved\W*$|(?:©|\(c\)(?=\W*(?:copyri
 
 # Places that each rights holder or publisher fills in, in normalised text.
 _FILLED_IN = {
-    r"\b(neither the names?) of .{1,200}? (nor the names) of (?:its|any|the|other) ": "$1 $2 ",
-    r"\b(is provided by) .{1,200}? (as is)\b": "$1 $2",
-    r"\b(in no event shall) .{1,200}? (be liable)\b": "$1 $2",
-    r"\b(as is and) .{1,200}? disclaims? (all warranties)\b": "$1 $2",
+    r"\b(neither the names?) of .+? (nor the names) of (?:its|any|the|other) ": "$1 $2 ",
+    r"\b(is provided by) .+? (as is)\b": "$1 $2",
+    r"\b(in no event shall) .+? (be liable)\b": "$1 $2",
+    r"\b(as is and) .+? disclaims? (all warranties)\b": "$1 $2",
     r"\b(?:51 franklin|59 temple|675 mass) .{1,60}?\b(?:02110 1301|02111 1307|02139)(?: usa)?\b": "fsf",
 }
 
@@ -136,11 +136,13 @@ def match_licences(texts: DataFrame, known: DataFrame) -> DataFrame:
     """The rows of ``texts`` (with a column ``text``) that are a known licence, with its ``licence``.
 
     ``known`` has ``licence`` and ``text``.  Empty texts match nothing; a text
-    known under two names gives the first of them.
+    known under two names gives the first of them.  A column ``licence`` of ``texts``
+    is replaced, all others stay.
     """
     digests = known.select("licence", F.sha2(canonical(F.col("text")), 256).alias("digest"), canonical(F.col("text")).alias("plain"))
     digests = digests.where("plain <> ''").groupBy("digest").agg(F.min("licence").alias("licence"))
-    return texts.withColumn("digest", F.sha2(canonical(F.col("text")), 256)).join(F.broadcast(digests), "digest").drop("digest")
+    rows = texts.select(F.struct(*[c for c in texts.columns if c != "licence"]).alias("row"), F.sha2(canonical(F.col("text")), 256).alias("digest"))
+    return rows.join(F.broadcast(digests), "digest").select("row.*", "licence")
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 All that packing needs to know is how many pieces there are of each length, a
 table of at most ``size`` rows.  A non-negative least-squares fit says how often
 to use each pattern of up to three lengths that fill a sequence exactly; the
-rounded counts are taken, and the pieces left over go to the tightest sequence
+counts are rounded down, and the pieces left over go to the tightest sequence
 with room.  The plan numbers the pieces of a length, so each piece finds its
 sequence and offset from its own number, without any further exchange.
 """
@@ -56,26 +56,18 @@ def fit_patterns(counts: np.ndarray, patterns: np.ndarray, rounds: int = FIT_ROU
     return x
 
 
-def _rounded(x: np.ndarray, counts: np.ndarray, patterns: np.ndarray) -> tuple[dict[tuple, int], np.ndarray]:
-    """Whole counts near ``x`` that use no piece twice, and the pieces left."""
-    left, plan = counts.astype(np.int64).copy(), defaultdict(int)
+def _rounded_down(x: np.ndarray, counts: np.ndarray, patterns: np.ndarray) -> tuple[dict[tuple, int], np.ndarray]:
+    """Whole counts of at most ``x`` that use no piece twice, and the pieces left.
 
-    def take(k: int, times: int) -> None:
+    Rounding up would fill a few more sequences, but with pieces that the rest then lacks.
+    """
+    left, plan = counts.astype(np.int64).copy(), defaultdict(int)
+    for k in np.flatnonzero(x >= 1):
         lengths, need = np.unique(patterns[k][patterns[k] > 0], return_counts=True)
-        times = min(times, int((left[lengths] // need).min()))
-        if times > 0:
+        times = min(int(x[k]), int((left[lengths] // need).min()))
+        if times:
             left[lengths] -= times * need
             plan[tuple(int(v) for v in patterns[k] if v)] += times
-
-    for k in np.flatnonzero(x >= 1):
-        take(k, int(x[k]))
-    part = x - np.floor(x)
-    for k in np.argsort(-part, kind="stable"):
-        if part[k] <= 1e-3:
-            break
-        take(k, 1)
-    for k in np.flatnonzero((left[patterns] > 0).all(axis=1, where=patterns > 0)):
-        take(k, 2**62)
     return plan, left
 
 
@@ -114,7 +106,7 @@ def packing_plan(counts: np.ndarray, size: int) -> dict[str, np.ndarray]:
     lengths, not of pieces.
     """
     patterns = exact_patterns(size)
-    plan, left = _rounded(fit_patterns(counts, patterns), counts, patterns)
+    plan, left = _rounded_down(fit_patterns(counts, patterns), counts, patterns)
     _best_fit(left, size, plan)
     rows, used, sequence = [], np.zeros(size + 1, dtype=np.int64), 0
     for held, times in plan.items():

@@ -34,7 +34,6 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "tagged")
 
 SAMPLE = 500  # documents with digits that the model learns from
-SAMPLE_CHARS = 20_000  # of each of them; texts to be scanned are always read whole
 FEATURES = 1 << 10
 WIDTH = 9  # features of a token
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -309,9 +308,16 @@ def all_spans(text: str, tagger: SecretTagger) -> list[tuple[int, int, int]]:
 
 
 def train_on_documents(docs: DataFrame, sample: int = SAMPLE) -> SecretTagger:
-    """Learn from the ``sample`` documents with a longer number or code whose texts hash lowest."""
-    rows = docs.where(F.col("text").rlike("[0-9]{4}|[a-z][0-9]")).select(F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    return train_tagger([r["text"] for r in rows.orderBy(F.xxhash64("text"), "text").limit(sample).collect()])
+    """Learn from the ``sample`` texts with a longer number or code that hash lowest.
+
+    Only hashes are compared; the driver then fetches the chosen texts, each once.
+    """
+    rows = docs.where(F.col("text").rlike("[0-9]{4}|[a-z][0-9]")).select("text", F.xxhash64("text").alias("hash"))
+    lowest = [r["hash"] for r in rows.select("hash").distinct().orderBy("hash").limit(sample).collect()]
+    if not lowest:
+        return train_tagger([])
+    chosen = rows.where(F.col("hash") <= lowest[-1]).groupBy("hash").agg(F.min("text").alias("text"))
+    return train_tagger([r["text"] for r in chosen.orderBy("hash").collect()])
 
 
 def _joined(spans) -> str:

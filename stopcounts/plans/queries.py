@@ -247,12 +247,22 @@ def tap_stop_averages(spark: SparkSession, folder: str) -> DataFrame:
     return agg.tap_stop_averages(agg.count_transactions(taps, t.holidays), taps)
 
 
+def _conformed(t: Inputs) -> DataFrame:
+    layouts = config.materialize(agency_lines.file_layouts(t.source_columns), t.spark, "file_layouts")
+    return agency_lines.conform_schema(t.agency_file_lines, config.bounded_broadcast(layouts))
+
+
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of every agency file as typed rows in the shared schema, stored as Parquet."""
+    return _write_read(_conformed(Inputs(spark, folder)), spark, config.output_path(spark, "conformed_lines"))
+
+
+def release_from_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The stop-level release of the raw lines of all agency files, with unusable lines set aside."""
+    from stopcounts.plans.raw_release import release_from_lines
+
     t = Inputs(spark, folder)
-    layouts = config.materialize(agency_lines.file_layouts(t.source_columns), spark, "file_layouts")
-    rows = agency_lines.conform_schema(t.agency_file_lines, config.bounded_broadcast(layouts))
-    return _write_read(rows, spark, config.output_path(spark, "conformed_lines"))
+    return release_from_lines(spark, _conformed(t), t, config.output_path(spark, "raw_release"))["release"]
 
 
 def to_long_format(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from stopcounts.functions import calendar as cal
 from stopcounts.functions.geo import haversine_m
-from stopcounts.operators.aggregate import dataset_date_range, per_dataset
+from stopcounts.operators.aggregate import dataset_date_range, per_dataset, with_stop_key
 
 OUTLIER_FACTOR = 10.0
 MOVED_M = 10.0
+SKETCH_BITS = 12  # 4096 registers: a standard error of 1.6 per cent
 
 
 def stop_reporting_completeness(stop_days: DataFrame) -> DataFrame:
@@ -85,6 +86,21 @@ def busiest_stops(averages: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def stop_sketches(clean_daily: DataFrame) -> DataFrame:
+    """A sketch of the distinct stops per dataset and month, to be stored.
+
+    Sketches of any months and datasets can be merged later, so that questions about
+    long ranges never read the daily rows again.  New months only add rows.
+    """
+    return with_stop_key(clean_daily).groupBy("dataset_id", cal.month_start(F.col("service_date")).alias("month")).agg(
+        F.hll_sketch_agg("stop_key", SKETCH_BITS).alias("stops"))
+
+
+def distinct_stops_in(sketches: DataFrame, *keys) -> DataFrame:
+    """Estimated number of distinct stops per value of ``keys`` (columns of ``sketches``), from sketches alone."""
+    return sketches.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_union_agg("stops")).alias("approx_stops"))
+
+
 def approx_distinct_stops(stop_days: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct stop keys per dataset."""
     return stop_days.groupBy("dataset_id").agg(F.approx_count_distinct("stop_key", rsd).alias("approx_stops"))

@@ -158,7 +158,8 @@ def ingest_wide_averages(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_fare_taps(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct taps with service dates, stored partitioned by dataset and service month."""
     df = _taps(Inputs(spark, folder)).withColumn("service_month", F.date_format("service_date", "yyyy-MM"))
-    out = _write_read(df, spark, config.output_path(spark, "fare_taps"), ("dataset_id", "service_month"))
+    gathered = df.hint("rebalance", "dataset_id", "service_month")  # few files per partition; large ones are split
+    out = _write_read(gathered, spark, config.output_path(spark, "fare_taps"), ("dataset_id", "service_month"))
     return out.drop("service_month")
 
 
@@ -396,7 +397,16 @@ def approx_distinct_stops(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct stops per daily dataset."""
     from stopcounts.operators import quality
 
-    return quality.approx_distinct_stops(_stop_days(Inputs(spark, folder)))
+    return quality.approx_distinct_stops(agg.with_stop_key(_clean_daily(Inputs(spark, folder))))
+
+
+def distinct_stops_per_fiscal_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct stops per dataset and fiscal year, merged from stored monthly sketches."""
+    from stopcounts.operators import quality
+
+    sketches = quality.stop_sketches(_clean_daily(Inputs(spark, folder)))
+    stored = _write_read(sketches, spark, config.output_path(spark, "stop_sketches"))
+    return quality.distinct_stops_in(stored, "dataset_id", cal.fiscal_year_start(F.col("month")).alias("start_date"))
 
 
 def approx_stop_ridership_quantiles(spark: SparkSession, folder: str) -> DataFrame:

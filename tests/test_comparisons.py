@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stopcounts import config
 from stopcounts.operators import comparisons, enrich, quality
@@ -121,3 +122,15 @@ def test_match_by_place_finds_what_all_pairs_find(spark):
                     near[stop] = min(m, near.get(stop, 999))
         assert r.candidates == len(near)
         assert (r.feed_stop_id, r.distance_m) == (next((k, pytest.approx(v, abs=1e-3)) for k, v in near.items()) if len(near) == 1 else (None, None))
+
+
+def test_merged_sketches_estimate_distinct_stops(spark):
+    """Stops seen in several months count once; the estimate is within 5 per cent."""
+    rows = spark.range(60_000).selectExpr(
+        "concat('d', id % 2) AS dataset_id", "CAST(id % 9000 AS string) AS stop_id", "'' AS stop_name", "date_add(DATE'2025-01-01', CAST(id % 300 AS int)) AS service_date")
+    sketches = quality.stop_sketches(rows)
+    assert sketches.count() == 20
+    exact = {r[0]: r[1] for r in rows.groupBy("dataset_id").agg(F.count_distinct("stop_id")).collect()}
+    got = {r.dataset_id: r.approx_stops for r in quality.distinct_stops_in(sketches, "dataset_id").collect()}
+    assert got == {k: pytest.approx(v, rel=0.05) for k, v in exact.items()} and len(got) == 2
+    assert quality.distinct_stops_in(sketches).first().approx_stops == pytest.approx(9000, rel=0.05)

@@ -5,8 +5,8 @@ long hexadecimal strings.  A linear-chain conditional random field then tags
 tokens as the beginning, inside or outside of a secret, from their shape, their
 neighbours and the text around, so that secrets without a known form are found
 too.  It learns from the patterns' own finds in a bounded sample of documents,
-and from made-up assignments put into these texts, so that it also knows names
-and values that the sample does not show.
+and from made-up secrets put into these texts: assignments, bearer tokens, codes
+with a prefix, passwords in addresses, and harmless text that looks like them.
 
 Only runs of eight characters or more without a space can belong to a secret.
 A text is read in full, but decoded only where a run holds a digit, follows a
@@ -34,15 +34,21 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "tagged")
 
 SAMPLE = 500  # documents with digits that the model learns from
-FEATURES = 1 << 10
-WIDTH = 9  # features of a token
+MADE_UP = 3
+FEATURES = 1 << 11
+WIDTH = 11  # features of a token
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 _DIGIT = re.compile(r"[0-9]")
 _SPACE = re.compile(r"\s")
 _TOKEN = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
-_KEY = re.compile(r"pass|secret|token|key|auth|cred|bearer|akia", re.I)
-_KEY_WORDS = _KEY.pattern.split("|")
+_KEY_WORDS = ("pass", "secret", "token", "key", "auth", "cred", "bearer", "akia")
+# whole words, also as parts of names such as authKey and db_pass, but not in keyboard or author
+_KEY = re.compile(
+    r"(?:(?<![A-Za-z])|(?=[A-Z][a-z]))(?i:pass(?:word|wd|phrase|code)?|secret|token|(?:api)?key|auth(?:orization)?|cred(?:ential)?|bearer|akia)s?"
+    r"(?:(?![A-Za-z])|(?<=[a-z])(?=[A-Z]))", re.A)
+_LOGIN = re.compile(r"://[^\s/:@]*:([^\s/@]+)@")  # what stands between a user's name and the host
+_PREFIX = re.compile(r"[\"'(]?[a-z]{2,6}[_-]")
 _LONG = re.compile(r"(?<!\S)\S{16,}")
 _MIXED = re.compile(r"[a-z][A-Z]|[A-Za-z][!-/:-@\[-`{-~]+[A-Za-z]")
 _CONTEXT = 40  # characters read on either side of a run, for its neighbours
@@ -126,6 +132,12 @@ def tokens_of(text: str, begin: int, end: int, about: str) -> tuple[list[tuple[i
             starts.append(k)
         runs.append(run)
     lengths = np.bincount(runs, weights=[b - a for a, b, _ in found]) if found else np.empty(0)
+    logins = [(m.start(1) + first, m.end(1) + first) for m in _LOGIN.finditer(text[first:last])]
+    mixed = [0] * (run + 1)  # the longest token of letters and digits in each run
+    for k, (a, b, _) in enumerate(found):
+        if "0" in shapes[k] and len(shapes[k]) > 1:
+            mixed[runs[k]] = max(mixed[runs[k]], b - a)
+    prefixed = [bool(_PREFIX.match(text, found[k][0])) for k in starts]
     key = sign = -100  # the last key word and the last sign of an assignment
     for k, (a, b, token) in enumerate(found):
         before, after = shapes[k - 1] if k else "^", shapes[k + 1] if k + 1 < len(found) else "$"
@@ -136,7 +148,8 @@ def tokens_of(text: str, begin: int, end: int, about: str) -> tuple[list[tuple[i
         variety = min(len(set(token)), 16) // 3
         rows.append([_number(x) for x in (
             f"shape {shapes[k]}", f"size {shapes[k]} {size}", f"variety {shapes[k]} {variety}", f"before {before}", f"after {after}",
-            f"pair {before} {shapes[k]} {size}", f"named {named} {size}", f"text {about} {shapes[k]} {size}", f"given {named} {assigned} {quoted}")])
+            f"pair {before} {shapes[k]} {size}", f"named {named} {size}", f"text {about} {shapes[k]} {size}", f"given {named} {assigned} {quoted}",
+            f"run {prefixed[runs[k]]} {min(mixed[runs[k]] // 4, 5)} {named}", f"login {any(x <= a and b <= y for x, y in logins)} {k == start}")])
         possible.append(lengths[runs[k]] >= 8 and begin <= a and b <= end)
         if _KEY.search(token) and not (named and assigned):
             key = k
@@ -217,8 +230,8 @@ class SecretTagger:
             whole = np.logaddexp.reduce(ahead[:, -1], axis=1)
             chance = np.exp(ahead + behind - whole[:, None, None]) * real[..., None]
             both = np.exp(ahead[:, :-1, :, None] + self.moves + (scores + behind)[:, 1:, None, :] - whole[:, None, None, None]) * real[:, 1:, None, None]
-            slope = np.zeros((FEATURES, 3))
-            np.add.at(slope, features.reshape(-1), np.repeat((truth - chance).reshape(-1, 3), WIDTH, axis=0))
+            error = np.repeat((truth - chance).reshape(-1, 3), WIDTH, axis=0)
+            slope = np.column_stack([np.bincount(features.reshape(-1), error[:, tag], FEATURES) for tag in range(3)])
             slope = slope / count - 1e-4 * self.weights
             move = (pairs - both).sum(axis=(0, 1)) / count
             squares += slope**2
@@ -247,35 +260,52 @@ class SecretTagger:
 
 
 _NAMES = ("key", "API-KEY", "auth", "authKey", "credentials", "access_key", "PASSPHRASE", "db_pass", "private-key", "bearer")
-_OTHER_NAMES = ("title", "class", "href", "name", "path", "label", "id", "version", "date", "font-family")
+_OTHER_NAMES = (
+    "title", "class", "href", "name", "path", "label", "id", "version", "date", "font-family", "author", "keyboard", "passenger", "monkey", "authority", "compass")
+_LETTERS = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ"
+_CODE = _LETTERS + "0123456789" * 2
 
 
 def _made_up(text: str, seed: int) -> tuple[str, list[tuple[int, int]]]:
-    """A piece of ``text`` with a made-up assignment in it, and the place of its value if that is a secret."""
+    """A piece of ``text`` with a made-up secret or a harmless look-alike in it, and the secret's place."""
     pick = random.Random(seed)
     words = re.findall(r"[A-Za-z]{3,9}", text[:2000], re.A) or ["word"]
+
+    def some(letters: str, least: int, most: int) -> str:
+        return "".join(pick.choices(letters, k=pick.randint(least, most)))
+
+    def slug(least: int = 2) -> str:
+        return pick.choice("-_.").join(pick.choices(words, k=pick.randint(least, 5)))
+
+    def host() -> str:
+        return f"{pick.choice(words)}.{pick.choice(words)}.{pick.choice(('com', 'org', 'internal'))}".lower()
+
     value = pick.choice((
-        lambda: pick.choice("-_.").join(pick.choices(words, k=pick.randint(3, 5))).lower(),
-        lambda: "".join(pick.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ", k=pick.randint(12, 40))),
-        lambda: "".join(pick.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789+/!$", k=pick.randint(10, 40))),
-        lambda: "".join(pick.choices("0123456789abcdef", k=pick.randint(16, 31)))))()
-    sign = pick.choice((" = ", "=", ": ", ":"))
-    quote, secret = pick.choice(("\"", "'", "")), pick.random() < 0.6
+        lambda: slug(3).lower(), lambda: some(_LETTERS, 12, 40), lambda: some(_CODE + "+/!$", 10, 40), lambda: some("0123456789abcdef", 16, 31)))()
+    sign, quote = pick.choice((" = ", "=", ": ", ":")), pick.choice(("\"", "'", ""))
+    secret = pick.random() < 0.6
     if secret:
-        lead = pick.choice(_NAMES) + sign + quote
-    else:  # another name, a call, or a key word in running text
-        some = pick.choices(words, k=4)
-        lead, value, quote = pick.choice((
-            (pick.choice(_OTHER_NAMES) + sign + quote, value, quote), (pick.choice(_NAMES) + sign, f"{some[0]}_{some[1]}({some[2]})", ""),
-            (pick.choice(_NAMES) + " ", "-".join(some[:pick.randint(2, 4)]), "")))
+        lead, value, end = pick.choice((
+            *[(pick.choice(_NAMES) + sign + quote, value, quote)] * 3,
+            (pick.choice(("Authorization: Bearer ", "bearer ", "Bearer ")), ".".join(some(_CODE + "_-", 12, 40) for _ in range(pick.randint(1, 3))), ""),
+            (pick.choice(("", "use ", quote)), some(_LETTERS[:24], 2, 5) + pick.choice("_-") + pick.choice(("", some("0123456789", 9, 12) + "-")) + some(_CODE, 16, 40), ""),
+            (f"{pick.choice(words).lower()}://{pick.choice(words).lower()}:", pick.choice((slug(), some(_CODE + "!$-", 8, 24))), f"@{host()}/{pick.choice(words)}")))
+    else:
+        lead, value, end = pick.choice((
+            *[(pick.choice(_OTHER_NAMES) + sign + quote, pick.choice((value, slug(), slug().title())), quote)] * 3,
+            (pick.choice(_NAMES) + sign, f"{pick.choice(words)}_{pick.choice(words)}({pick.choice(words)})", ""),
+            (pick.choice(_NAMES) + " ", slug().replace(".", "-"), ""),
+            (pick.choice(("http", "https")) + "://", f"{host()}{pick.choice(('', ':8080', ':443'))}/{slug()}/{some('0123456789', 1, 8)}", ""),
+            ("", f"{slug()}{pick.choice('-_')}{some('0123456789', 1, 8)}{pick.choice(('', '.txt', '.html'))}", ""),
+            ("", f"{pick.choice(words)}{some('0123456789', 1, 4)}@{host()}", "")))
     at = text.find(" ", pick.randint(0, max(0, len(text) - 200))) + 1
     before, after = text[max(0, at - 60):at], text[at:at + 60]
     start = len(before) + len(lead)
-    return f"{before}{lead}{value}{quote} {after}", [(start, start + len(value))] if secret else []
+    return f"{before}{lead}{value}{end} {after}", [(start, start + len(value))] if secret else []
 
 
 def train_tagger(texts: list[str]) -> SecretTagger:
-    """Learn from what the patterns find in ``texts``, and from two made-up assignments in each."""
+    """Learn from what the patterns find in ``texts``, and from ``MADE_UP`` pieces with made-up secrets or look-alikes of each."""
     chains = []
 
     def learn(text: str, more: list[tuple[int, int]], about: str) -> None:
@@ -293,7 +323,7 @@ def train_tagger(texts: list[str]) -> SecretTagger:
 
     for k, text in enumerate(texts):
         learn(text, [], _about(text))
-        for seed in (2 * k, 2 * k + 1):
+        for seed in range(MADE_UP * k, MADE_UP * (k + 1)):
             learn(*_made_up(text, seed), ("prose", "code")[seed % 2])
     tagger = SecretTagger()
     tagger.train(chains)

@@ -48,6 +48,23 @@ def test_upserts_depend_only_on_loaded_at(spark, tmp_dir):
     assert _stored(spark, newest_first, rows.columns) == expected
 
 
+def test_each_delivered_file_is_stored_once_and_not_by_every_task(spark, tmp_dir):
+    # Made-up deliveries of three files with forty lines each.
+    landed, target = os.path.join(tmp_dir, "landed"), os.path.join(tmp_dir, "few_files")
+    spark.createDataFrame([
+        daily_row(line, D(2025, 8, 4), 1.0, 1.0, src_file=name, loaded_at=TS(2025, 9, 1)) for name in ("a", "b", "c") for line in range(40)
+    ], DAILY_SCHEMA).write.parquet(landed)
+    rows = spark.read.parquet(landed)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert deliveries.merge_deliveries(spark, target, rows, False) == 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = spark.read.parquet(target)
+    assert stored.count() == 120
+    assert len(stored.inputFiles()) == 3
+
+
 def test_late_deliveries_flag_superseded(spark):
     # Made-up deliveries of one file: 31, 50 and 76 days after the end of August.
     rows = spark.createDataFrame([

@@ -67,17 +67,17 @@ def name_key(col: Column) -> Column:
     return F.when(only_single_spaces, t).otherwise(F.regexp_replace(t, SPACE_RUN, " "))
 
 
-def _bracketed(t: Column) -> Column:
+def trimmed_has_bracket_id(t: Column) -> Column:
     """Whether already-trimmed text ends in ``[ID]``; the regex runs only on text ending in ``]``."""
     return F.when(t.endswith("]"), t.rlike(_BRACKET_ID)).otherwise(F.lit(False))
 
 
 def bracket_id_of_trimmed(t: Column) -> Column:
-    return F.when(_bracketed(t), F.nullif(trim_space(F.regexp_extract(t, _BRACKET_ID, 2)), F.lit("")))
+    return F.when(trimmed_has_bracket_id(t), F.nullif(trim_space(F.regexp_extract(t, _BRACKET_ID, 2)), F.lit("")))
 
 
 def bracket_base_of_trimmed(t: Column) -> Column:
-    return F.when(_bracketed(t), trim_space(F.regexp_extract(t, _BRACKET_ID, 1))).otherwise(t)
+    return F.when(trimmed_has_bracket_id(t), trim_space(F.regexp_extract(t, _BRACKET_ID, 1))).otherwise(t)
 
 
 def bracket_id(label: Column) -> Column:
@@ -91,7 +91,7 @@ def bracket_base(label: Column) -> Column:
 
 
 def has_bracket_id(label: Column) -> Column:
-    return _bracketed(trim_space(label))
+    return trimmed_has_bracket_id(trim_space(label))
 
 
 def snake_case(col: Column) -> Column:

@@ -72,13 +72,14 @@ def _averages(df: DataFrame, keys) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.avg(m).alias(f"avg_daily_{m}") for m in MEASURES])
 
 
-def avg_from_daily(stop_days: DataFrame) -> DataFrame:
+def avg_from_daily(stop_days: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
     """Mean of the daily stop sums per dataset, stop and day type.
 
     The denominator is the days with a non-null sum (a missing day is not a
-    zero).  The period is the dataset's whole collected range.
+    zero).  The period is the dataset's whole collected range, which ``ranges``
+    may give (see :func:`dataset_date_range`) so that ``stop_days`` is built only once.
     """
-    bounds = per_dataset(dataset_date_range(stop_days))
+    bounds = per_dataset(dataset_date_range(stop_days) if ranges is None else ranges)
     avg = _averages(stop_days, ("dataset_id", "stop_key", "day_type"))
     return avg.join(bounds, "dataset_id").select(*AVERAGE_OUTPUT)
 

@@ -123,11 +123,14 @@ def resolve_coord_conflicts(clean_daily: DataFrame, feed: DataFrame) -> DataFram
 
 
 def stop_rows(*inputs: DataFrame) -> DataFrame:
-    """Stop fields of standardised rows of any shape, keyed, stacked in one table."""
+    """Distinct stop fields of standardised rows of any shape, keyed, stacked in one table.
+
+    Repeats go before keys are made and stops compared, so that this works on stops and not on counts.
+    """
     out = None
     for df in inputs:
         cols = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in STOP_FIELDS]
-        part = df.select(*cols).withColumn("stop_key", stop_key(F.col("stop_id"), F.col("stop_name")))
+        part = df.select(*cols).distinct().withColumn("stop_key", stop_key(F.col("stop_id"), F.col("stop_name")))
         out = part if out is None else out.unionByName(part)
     return out.where(F.col("stop_key").isNotNull())
 

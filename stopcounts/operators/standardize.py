@@ -58,7 +58,7 @@ def clean_stop_fields(df: DataFrame, id_col: str = "stop_id", name_col: str = "s
     Adds ``_id_from_label``: true when the ID came out of the name.
     """
     df = df.withColumns({"_sid": text.clean_text(F.col(id_col)), "_snm": text.clean_text(F.col(name_col))})
-    from_label = F.col("_sid").isNull() & text.has_bracket_id(F.col("_snm")).eqNullSafe(True)
+    from_label = F.col("_sid").isNull() & text.trimmed_has_bracket_id(F.col("_snm")).eqNullSafe(True)
     df = df.withColumn("_id_from_label", from_label).withColumns({
         id_col: F.when(F.col("_id_from_label"), text.bracket_id_of_trimmed(F.col("_snm"))).otherwise(F.col("_sid")),
         name_col: F.when(F.col("_id_from_label"), F.nullif(text.bracket_base_of_trimmed(F.col("_snm")), F.lit("")))

@@ -146,8 +146,8 @@ def release_averages(s: Standardized, resolved: DataFrame) -> DataFrame:
     wide = _to_final(agg.with_stop_key(s.wide), keys)
     features = _to_final(agg.with_stop_key(s.features), keys)
     parts = [
-        (agg.avg_from_daily(daily_days), "avg_from_daily"),
-        (agg.avg_from_daily(tap_days), "avg_from_daily"),
+        (agg.avg_from_daily(daily_days, agg.dataset_date_range(s.daily)), "avg_from_daily"),
+        (agg.avg_from_daily(tap_days, agg.dataset_date_range(s.taps.where(F.col("stop_id").isNotNull()))), "avg_from_daily"),
         (agg.avg_from_total(periods), "avg_from_total"),
         (agg.reported_avg(periods, wide, features), "reported_avg"),
         (agg.weight_weekend(agg.sum_time_bands(periods)), "reported_avg"),
@@ -160,9 +160,13 @@ def release_averages(s: Standardized, resolved: DataFrame) -> DataFrame:
 
 
 def stop_ridership_release(s: Standardized, resolved: DataFrame | None = None) -> DataFrame:
-    """The 15-column release: latest period per dataset, enriched stops, keyed records."""
-    resolved = resolve(s) if resolved is None else resolved
-    latest = agg.keep_latest_period(release_averages(s, resolved))
+    """The 15-column release: latest period per dataset, enriched stops, keyed records.
+
+    Resolved stops and averages are stored first, since several steps read them.
+    """
+    spark = s.inputs.spark
+    resolved = config.materialize(resolve(s), spark, "resolved_stops") if resolved is None else resolved
+    latest = agg.keep_latest_period(config.materialize(release_averages(s, resolved), spark, "release_averages"))
     info = s.registry.select("dataset_id", "organization_name", "service_name")
     stops = resolved.select(
         "dataset_id", F.col("final_key").alias("stop_key"), "stop_id", "stop_name", "stop_lat", "stop_lon"

@@ -185,6 +185,11 @@ def test_enrichment_cases(spark):
     assert reasons == {"name:oak": "ambiguous_name", "id:9": "id_not_in_feed", "id:4": "id_not_in_feed"}
 
 
+def test_stops_are_compared_once_and_not_for_every_count(spark):
+    rows = _stops(spark, [("X", "1", "Elm St", 34.5, -118.5), ("X", None, "Nowhere", None, None)] * 20)
+    assert sorted(r["stop_key"] for r in enrich.stop_rows(rows, rows.limit(0)).collect()) == ["id:1", "name:nowhere"]
+
+
 def test_resolve_merges_name_key_into_id_and_keeps_totals(spark):
     rows = _stops(spark, [("X", "1", "Elm St", 34.5, -118.5), ("X", None, "elm", 34.5, -118.5), ("X", None, "Nowhere", None, None)])
     resolved = {r["final_key"]: r for r in enrich.resolve_stops(enrich.stop_rows(rows), _feed(spark)).collect()}

@@ -76,7 +76,9 @@ def _cells(count: int):
 
 def csv_headers(records: DataFrame) -> DataFrame:
     """``path``, ``place`` and ``names`` of each file's header; a column without a name is ``_c`` and its number."""
-    first = records.groupBy("path").agg(F.min(F.struct("place", "line")).alias("first")).select("path", "first.*")
+    # Places are compared without their lines: a least text would have all records sorted first.
+    places = config.bounded_broadcast(config.materialize(records.groupBy("path").agg(F.min("place").alias("place")), records.sparkSession, "csv_places"))
+    first = config.materialize(records.join(places, ["path", "place"]).select("path", "place", "line"), records.sparkSession, "csv_first_lines")
     width = first.agg(F.max(F.length("line") - F.length(F.replace("line", F.lit(","))))).first()[0]
     cells = F.slice(_cells((width or 0) + 1), F.lit(1), F.size(F.split("line", ",")))
     last = F.array_max(F.transform(cells, lambda c, k: F.when(c.isNotNull(), k + 1)))

@@ -9,7 +9,7 @@ import pytest
 
 from stopcounts.functions.text import snake_case_name
 from stopcounts.plans.jobs import combine_csv
-from stopcounts.sources.csv import read_agency_csv
+from stopcounts.sources.csv import csv_headers, csv_records, read_agency_csv
 
 
 def write(path, text: str) -> str:
@@ -77,3 +77,11 @@ def test_files_without_rows(spark, tmp_path):
     empty, header = write(tmp_path / "empty.csv", ""), write(tmp_path / "header.csv", '"a","b"')
     table = read_agency_csv(spark, [empty, header], name=snake_case_name)
     assert table.columns == ["a", "b", "src_file"] and table.count() == 0
+
+
+def test_headers_are_found_without_sorting_all_records(spark, tmp_path):
+    one = write(tmp_path / "one.csv", "Stop,Ons\nA,1\nB,2\n")
+    two = write(tmp_path / "two.csv", "Ons,Stop,\n3,C,\n")
+    headers = csv_headers(csv_records(spark, [one, two]))
+    assert sorted(r.names for r in headers.collect()) == [["Ons", "Stop"], ["Stop", "Ons"]]
+    assert "SortAggregate" not in headers._jdf.queryExecution().executedPlan().toString()

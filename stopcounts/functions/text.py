@@ -52,9 +52,14 @@ def trim_space(col: Column) -> Column:
     return F.trim(col, F.lit(WHITESPACE))
 
 
+def _is_clean(col: Column) -> Column:
+    """Whether the text is ASCII and begins and ends with a visible character, as most labels do."""
+    return is_ascii(col) & col.between("!", "~") & F.substring(col, -1, 1).between("!", "~")
+
+
 def clean_text(col: Column) -> Column:
     """Trimmed, NFC text; empty text becomes null."""
-    return F.nullif(trim_space(nfc(col)), F.lit(""))
+    return F.when(_is_clean(col), col).otherwise(F.nullif(trim_space(nfc(col)), F.lit("")))
 
 
 def name_key(col: Column) -> Column:
@@ -80,6 +85,14 @@ def bracket_base_of_trimmed(t: Column) -> Column:
     return F.when(trimmed_has_bracket_id(t), trim_space(F.regexp_extract(t, _BRACKET_ID, 1))).otherwise(t)
 
 
+def bracket_parts_of_trimmed(t: Column) -> Column:
+    """``id`` and ``base`` of already-trimmed text that ends in ``[ID]``, empty ones as null; null for other text."""
+    def part(k: int) -> Column:
+        return F.nullif(trim_space(F.regexp_extract(t, _BRACKET_ID, k)), F.lit(""))
+
+    return F.when(trimmed_has_bracket_id(t), F.struct(part(2).alias("id"), part(1).alias("base")))
+
+
 def bracket_id(label: Column) -> Column:
     """The trimmed ID inside a trailing ``[ID]`` of the trimmed label, else null."""
     return bracket_id_of_trimmed(trim_space(label))

@@ -58,12 +58,14 @@ def clean_stop_fields(df: DataFrame, id_col: str = "stop_id", name_col: str = "s
     Adds ``_id_from_label``: true when the ID came out of the name.
     """
     df = df.withColumns({"_sid": text.clean_text(F.col(id_col)), "_snm": text.clean_text(F.col(name_col))})
-    from_label = F.col("_sid").isNull() & text.trimmed_has_bracket_id(F.col("_snm")).eqNullSafe(True)
-    df = df.withColumn("_id_from_label", from_label).withColumns({
-        id_col: F.when(F.col("_id_from_label"), text.bracket_id_of_trimmed(F.col("_snm"))).otherwise(F.col("_sid")),
-        name_col: F.when(F.col("_id_from_label"), F.nullif(text.bracket_base_of_trimmed(F.col("_snm")), F.lit("")))
-        .otherwise(F.col("_snm")),
-    }).drop("_sid", "_snm")
+    # The label is taken apart once, and only where an ID is missing.
+    df = df.withColumn("_label", F.when(F.col("_sid").isNull(), text.bracket_parts_of_trimmed(F.col("_snm"))))
+    from_label = F.col("_label").isNotNull()
+    df = df.withColumns({
+        "_id_from_label": from_label,
+        id_col: F.when(from_label, F.col("_label.id")).otherwise(F.col("_sid")),
+        name_col: F.when(from_label, F.col("_label.base")).otherwise(F.col("_snm")),
+    }).drop("_sid", "_snm", "_label")
     return clean_coordinates(df)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stopcounts.functions import calendar as cal
 from stopcounts.functions import geo, keys, text
+from stopcounts.operators.standardize import clean_stop_fields
 
 
 def one(spark, expr, value, schema="v string"):
@@ -70,6 +71,15 @@ def test_bracket_id_rule(spark):
     assert one(spark, text.bracket_base, "Plain name ") == "Plain name"
 
 
+def test_stop_labels_are_taken_apart_once(spark):
+    rows = [(None, "Main St [12]"), (None, " Main St\u3000"), ("7", "Main St [12]"), (None, "[ ]"), (" ", "[9]"), (None, "e\u0301"), ("", None)]
+    df = clean_stop_fields(spark.createDataFrame([(*r, 1.0, 2.0) for r in rows], "stop_id string, stop_name string, stop_lat double, stop_lon double"))
+    assert [(r.stop_id, r.stop_name, r._id_from_label) for r in df.collect()] == [
+        ("12", "Main St", True), (None, "Main St", False), ("7", "Main St [12]", False), (None, None, True), ("9", None, True),
+        (None, "\u00e9", False), (None, None, False)]
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(") == 1
+
+
 def test_fiscal_year_bounds(spark):
     df = spark.createDataFrame([(dt.date(2024, 6, 30),), (dt.date(2024, 7, 1),), (dt.date(2024, 2, 29),)], "d date")
     rows = df.select(cal.fiscal_year_start(F.col("d")), cal.fiscal_year_end(F.col("d")), cal.fiscal_year(F.col("d"))).collect()

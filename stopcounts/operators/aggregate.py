@@ -63,6 +63,18 @@ def sum_to_stop(clean_daily: DataFrame) -> DataFrame:
     )
 
 
+def sum_trips(clean_daily: DataFrame) -> DataFrame:
+    """Daily rows with the trips and routes of a file, stop and service date summed.
+
+    Stop fields stay as the agency gave them.  ``route_id``, ``route_name`` and ``direction``
+    only tell whether any row had a value (true or null).  Clean rows lie together by file and
+    date, so nothing is shuffled, and later steps read stop-days instead of every trip.
+    """
+    keys = ("dataset_name", "src_file", "dataset_id", "service_date", "day_type", "stop_id", "stop_name", "stop_lat", "stop_lon")
+    given = [F.max(F.when(F.col(c).isNotNull(), True)).alias(c) for c in ("route_id", "route_name", "direction")]
+    return clean_daily.groupBy(*keys).agg(*_sums(), *given).drop("dataset_name", "src_file")
+
+
 def dataset_date_range(daily: DataFrame, date_col: str = "service_date") -> DataFrame:
     """First and last date per dataset (one row per dataset)."""
     return daily.groupBy("dataset_id").agg(F.min(date_col).alias("start_date"), F.max(date_col).alias("end_date"))

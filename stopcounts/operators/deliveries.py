@@ -29,13 +29,16 @@ def latest_deliveries(df: DataFrame, file_keys=FILE_KEYS, loaded_col: str = "loa
 def current_rows(df: DataFrame, file_keys=FILE_KEYS, loaded_col: str = "loaded_at") -> DataFrame:
     """Distinct rows of each file's latest delivery.
 
-    Superseded rows go first, by a semi-join with one row per file (broadcast by
-    adaptive execution when small, a skew-aware shuffle join otherwise), so that
-    they are never shuffled.  What is left is deduplicated on all columns, hashed
-    on every column so that no key is hot.
+    Superseded rows go first, by a semi-join with the stored table of latest
+    deliveries, one row per file, so that they are never shuffled.  Daily rows are then
+    dealt out by file and service date: equal rows meet, a large file spreads over many
+    tasks, and the trips of a stop and day lie together for :func:`aggregate.sum_trips`.
     """
-    latest = latest_deliveries(df, file_keys, loaded_col)
-    return df.join(latest, [*file_keys, loaded_col], "left_semi").select(*df.columns).distinct()
+    latest = config.materialize(latest_deliveries(df, file_keys, loaded_col), df.sparkSession, "latest_deliveries")
+    current = df.join(config.bounded_broadcast(latest), [*file_keys, loaded_col], "left_semi").select(*df.columns)
+    if "service_date" in df.columns:
+        current = current.repartition(*file_keys, "service_date")
+    return current.distinct()
 
 
 def file_key(dataset_name, src_file):

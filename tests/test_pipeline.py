@@ -73,6 +73,21 @@ def test_sum_to_stop_keeps_totals(spark):
     assert days.agg(F.sum("source_rows")).first()[0] == 4
 
 
+def test_trips_are_summed_where_the_rows_of_a_file_and_date_lie(spark):
+    day = dt.date(2025, 3, 3)
+    rows = spark.createDataFrame(
+        [("a", "f1", "A", day, "weekday", "7", "Main", 38.0, -121.0, route, None, None, on, None, None)
+         for route, on in ((None, 2.0), ("11", 3.0), ("12", None))]
+        + [("a", "f2", "A", day, "weekday", "7", "Main", None, None, None, None, None, None, 4.0, None)],
+        "dataset_name string, src_file string, dataset_id string, service_date date, day_type string, stop_id string, stop_name string, "
+        "stop_lat double, stop_lon double, route_id string, route_name string, direction string, boardings double, alightings double, ridership double",
+    ).repartition("dataset_name", "src_file", "service_date")
+    summed = agg.sum_trips(rows)
+    got = summed.select("stop_lat", "boardings", "alightings", "ridership", "route_id", "direction").orderBy("stop_lat").collect()
+    assert [tuple(r) for r in got] == [(None, None, 4.0, None, None, None), (38.0, 5.0, None, None, True, None)]
+    assert summed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_validation_reasons_and_cleaning(spark):
     # Made-up delivery: one row per rejection rule, a redelivery and an exact repeat.
     rows = [

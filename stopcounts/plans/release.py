@@ -4,9 +4,9 @@ Plan, for every input shape at once:
 
 1. standardise each shape (``operators.standardize``, ``operators.features``);
 2. resolve every distinct stop once across all shapes (``enrich.resolve_stops``);
-3. pre-aggregate the facts per raw stop key, map raw keys to final keys, and
-   re-aggregate, so stops that resolve to one final stop are summed per day
-   or period before averaging;
+3. map the raw stop keys of the facts (daily rows with their trips already
+   summed) to final keys and aggregate, so stops that resolve to one final stop
+   are summed per day or period before averaging;
 4. average by the method each shape calls for, keep each dataset's latest
    period, attach the registry fields and the enriched stop fields, and key
    each record.
@@ -136,7 +136,7 @@ def _resum_days(stop_days: DataFrame) -> DataFrame:
 def release_averages(s: Standardized, resolved: DataFrame) -> DataFrame:
     """Average daily values of every shape on final stop keys, with their method."""
     keys = enrich.key_map(resolved)
-    daily_days = _resum_days(_to_final(agg.sum_to_stop(s.daily), keys))
+    daily_days = agg.sum_to_stop(_to_final(agg.with_stop_key(s.daily), keys))
     tap_days = _resum_days(
         _to_final(agg.count_transactions(s.taps, s.holidays), keys)
         .withColumn("boardings", F.lit(None).cast("double"))

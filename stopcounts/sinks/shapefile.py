@@ -20,6 +20,7 @@ from decimal import Decimal
 from functools import partial
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -75,6 +76,8 @@ def _text_pieces(text: str) -> list[str]:
 
 def _number_text(value) -> str:
     """All digits of a number, without an exponent unless they exceed a field."""
+    if isinstance(value, float) and not {"e", "n"} & set(text := repr(value)):  # no exponent, not nan or inf
+        return text
     digits = format(Decimal(repr(value) if isinstance(value, float) else value), "f")
     return digits if len(digits) <= DBF_NUMBER_LIMIT else repr(float(value))
 
@@ -91,23 +94,44 @@ def _cells(value, kind: str) -> list[bytes]:
 MEASURES = "group_value string, block bigint, field int, piece int, width int, decimals int, n bigint, west double, south double, east double, north double"
 
 
+def _coded_cells(column, kind: str) -> tuple[list[list[bytes]], np.ndarray]:
+    """The cells of each different value of a column, and each row's place among them."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    if pa.types.is_nested(column.type):
+        return [_cells(value, kind) for value in column.to_pylist()], np.arange(len(column))
+    coded = column.dictionary_encode(null_encoding="encode")
+    return [_cells(value, kind) for value in coded.dictionary.to_pylist()], coded.indices.to_numpy()
+
+
+def _runs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal codes together, and where each run of them begins in it."""
+    order = np.argsort(codes, kind="stable")
+    return order, np.flatnonzero(np.diff(codes[order], prepend=-1))
+
+
 def _measure(batches, kinds: list[str]):
     """Widths of the fields of each group (field, piece), and size and bounds of each block (field -1)."""
     for batch in batches:
-        found: dict[tuple, list] = {}
-        groups, blocks, xs, ys, *columns = (c.to_pylist() for c in batch.columns)
-        for group, block, x, y, *values in zip(groups, blocks, xs, ys, *columns):
-            n, west, south, east, north = found.get((group, block, -1, 0), (0, x, y, x, y))
-            found[group, block, -1, 0] = [n + 1, min(west, x), min(south, y), max(east, x), max(north, y)]
-            for field, (value, kind) in enumerate(zip(values, kinds)):
-                for piece, cell in enumerate(_cells(value, kind)):
-                    width, decimals = found.get((group, None, field, piece), (1, 0))
-                    part = len(cell.partition(b".")[2]) if kind == "N" and b"e" not in cell else 0
-                    found[group, None, field, piece] = [max(width, len(cell)), max(decimals, part)]
-        rows = [(*key, *(v if key[2] >= 0 else (None, None)), *(v if key[2] < 0 else (None,) * 5)) for key, v in found.items()]
+        if not batch.num_rows:
+            continue
+        group, block, x, y, *columns = batch.columns
+        owner = group.dictionary_encode(null_encoding="encode")
+        names, owner, block, x, y = owner.dictionary.to_pylist(), owner.indices.to_numpy(), block.to_numpy(), x.to_numpy(), y.to_numpy()
+        order, first = _runs(np.unique(block, return_inverse=True)[1] * len(names) + owner)
+        sizes, (west, south), (east, north) = np.diff(first, append=len(order)), *(
+            [f.reduceat(v[order], first).tolist() for v in (x, y)] for f in (np.minimum, np.maximum))
+        rows = [(names[owner[k]], block[k], -1, 0, None, None, *size) for k, *size in zip(order[first], sizes, west, south, east, north)]
+        order, first = _runs(owner)
+        for field, (column, kind) in enumerate(zip(columns, kinds)):
+            cells, codes = _coded_cells(column, kind)
+            for piece in range(max(map(len, cells))):
+                own = [c[piece] if piece < len(c) else None for c in cells]
+                width = np.array([-1 if c is None else max(1, len(c)) for c in own])
+                decimals = np.array([len(c.partition(b".")[2]) if kind == "N" and c and b"e" not in c else 0 for c in own])
+                most = [np.maximum.reduceat(v[codes[order]], first).tolist() for v in (width, decimals)]
+                rows += [(names[owner[k]], None, field, piece, w, d, *[None] * 5) for k, w, d in zip(order[first], *most) if w > 0]
         types = (pa.string(), pa.int64(), *[pa.int32()] * 4, pa.int64(), *[pa.float64()] * 4)
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[m.split()[0] for m in MEASURES.split(", ")])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[m.split()[0] for m in MEASURES.split(", ")])
 
 
 def _shape_header(size: int, bounds) -> bytes:
@@ -142,21 +166,28 @@ def _headers(batches, columns: list[str], kinds: list[str]):
             yield pa.RecordBatch.from_pydict(_chunks([*rows, (group["group_value"], PARTS.index("dbf"), n, b"\x1a", n, names)]))
 
 
+POINT_RECORD = np.dtype([("number", ">i4"), ("words", ">i4"), ("type", "<i4"), ("x", "<f8"), ("y", "<f8")])
+INDEX_RECORD = np.dtype([("place", ">i4"), ("words", ">i4")])
+
+
 def _encode_block(rows: pa.Table, head: pa.Table, kinds: list[str]) -> pa.Table:
     """The records of one block, numbered from its start."""
     [block] = head.to_pylist()
     start, fields = block["start"], block["fields"]
-    group, _, xs, ys, *columns = (c.to_pylist() for c in rows.columns)
-    shp = b"".join(struct.pack(">2i", k + 1, 10) + struct.pack("<i2d", 1, x, y) for k, (x, y) in enumerate(zip(xs, ys), start))
-    shx = b"".join(struct.pack(">2i", 50 + 14 * k, 10) for k in range(start, start + len(xs)))
-    dbf = bytearray()
-    for values in zip(*columns):
-        cells = [_cells(value, kind) for value, kind in zip(values, kinds)]
-        dbf += b" "
-        for f in fields:
-            cell = cells[f["field"]][f["piece"]] if f["piece"] < len(cells[f["field"]]) else b""
-            dbf += cell.rjust(f["width"]) if kinds[f["field"]] == "N" else cell.ljust(f["width"])
-    return pa.table(_chunks([(group[0], part, start, bytes(data), None, None) for part, data in enumerate((shp, shx, dbf))]))
+    group, _, xs, ys, *columns = rows.columns
+    number = np.arange(start, start + len(rows))
+    shp, shx = np.zeros(len(rows), POINT_RECORD), np.zeros(len(rows), INDEX_RECORD)
+    shp["number"], shp["words"], shp["type"], shp["x"], shp["y"] = number + 1, 10, 1, xs.to_numpy(), ys.to_numpy()
+    shx["place"], shx["words"] = 50 + 14 * number, 10
+    cells = [_coded_cells(column, kind) for column, kind in zip(columns, kinds)]
+    dbf = [np.full((len(rows), 1), ord(" "), dtype=np.uint8)]  # the mark of a record that is not deleted
+    for f in fields:
+        own, codes = cells[f["field"]]
+        texts = [c[f["piece"]] if f["piece"] < len(c) else b"" for c in own]
+        padded = b"".join(t.rjust(f["width"]) if kinds[f["field"]] == "N" else t.ljust(f["width"]) for t in texts)
+        dbf.append(np.frombuffer(padded, dtype=np.uint8).reshape(-1, f["width"])[codes])
+    parts = (shp.tobytes(), shx.tobytes(), np.hstack(dbf).tobytes())
+    return pa.table(_chunks([(group[0].as_py(), part, start, data, None, None) for part, data in enumerate(parts)]))
 
 
 def _write_zips(batches, target: str):

@@ -9,6 +9,7 @@ import os
 import struct
 import zipfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -227,6 +228,21 @@ def test_shapefile_attributes_keep_long_texts_and_all_digits(spark, tmp_dir):
     assert sorted(float(r[4]) for r in rows if r[4]) == sorted(numbers[:4]) and len(rows) == 5
 
 
+def test_shapefile_widths_are_found_once_for_each_value(monkeypatch):
+    """A text that many rows share is measured once in a batch, for all groups."""
+    seen = []
+    monkeypatch.setattr(shapefile, "_text_pieces", lambda text: seen.append(text) or [text])
+    n = 1000
+    batch = pa.RecordBatch.from_pydict({
+        "group_value": pa.array(["A", None] * (n // 2)), "block": pa.array([k // 600 for k in range(n)]), "x": pa.array([float(k) for k in range(n)]),
+        "y": pa.array([0.5] * n), "c0": pa.array(["wide", "x", None, "é"] * (n // 4))})
+    rows = [tuple(r.values()) for found in shapefile._measure([batch], ["C"]) for r in found.to_pylist()]
+    assert sorted(seen) == ["wide", "x", "é"]
+    assert {r[:6] for r in rows if r[2] >= 0} == {("A", None, 0, 0, 4, 0), (None, None, 0, 0, 2, 0)}
+    assert {(*r[:2], *r[6:]) for r in rows if r[2] < 0} == {
+        ("A", 0, 300, 0.0, 0.5, 598.0, 0.5), (None, 0, 300, 1.0, 0.5, 599.0, 0.5), ("A", 1, 200, 600.0, 0.5, 998.0, 0.5), (None, 1, 200, 601.0, 0.5, 999.0, 0.5)}
+
+
 def test_shapefile_blocks_join_to_one_table(spark, tmp_dir, monkeypatch):
     """Records encoded in many blocks follow each other without a gap; a group without a name is a group."""
     monkeypatch.setattr(shapefile, "BLOCK_ROWS", 7)

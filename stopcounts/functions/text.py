@@ -21,8 +21,6 @@ SPACE_RUN = "[" + "".join(f"\\u{ord(ch):04x}" for ch in WHITESPACE) + "]+"
 # White space other than the plain space; text without it and without double
 # spaces needs no collapsing.
 _NON_SPACE_WHITESPACE = WHITESPACE.replace(" ", "")
-# A label ending in "[text]" where the text holds no bracket.
-_BRACKET_ID = r"(?s)^(.*)\[([^\[\]]*)\]$"
 # Characters that become "_" and characters that are dropped in column names.
 SNAKE_TO_UNDERSCORE = " &().-/"
 SNAKE_DROPPED = "\"'"
@@ -52,14 +50,23 @@ def trim_space(col: Column) -> Column:
     return F.trim(col, F.lit(WHITESPACE))
 
 
-def _is_clean(col: Column) -> Column:
-    """Whether the text is ASCII and begins and ends with a visible character, as most labels do."""
-    return is_ascii(col) & col.between("!", "~") & F.substring(col, -1, 1).between("!", "~")
+def filled(col: Column) -> Column:
+    """``col`` with empty text as null.
+
+    Spark computes the argument of ``nullif`` for every row, also of one inside a ``when``;
+    this one is computed only where it is asked for.
+    """
+    return F.when(col != "", col)
+
+
+def _ends_visibly(col: Column) -> Column:
+    """Whether the text begins and ends with a visible ASCII character, as most labels do."""
+    return col.between("!", "~") & F.substring(col, -1, 1).between("!", "~")
 
 
 def clean_text(col: Column) -> Column:
     """Trimmed, NFC text; empty text becomes null."""
-    return F.when(_is_clean(col), col).otherwise(F.nullif(trim_space(nfc(col)), F.lit("")))
+    return F.when(_ends_visibly(col), nfc(col)).otherwise(filled(trim_space(nfc(col))))
 
 
 def name_key(col: Column) -> Column:
@@ -72,25 +79,35 @@ def name_key(col: Column) -> Column:
     return F.when(only_single_spaces, t).otherwise(F.regexp_replace(t, SPACE_RUN, " "))
 
 
+def _after_bracket(t: Column) -> Column:
+    """What follows the last ``[``."""
+    return F.substring_index(t, "[", -1)
+
+
 def trimmed_has_bracket_id(t: Column) -> Column:
-    """Whether already-trimmed text ends in ``[ID]``; the regex runs only on text ending in ``]``."""
-    return F.when(t.endswith("]"), t.rlike(_BRACKET_ID)).otherwise(F.lit(False))
+    """Whether already-trimmed text ends in ``[ID]``, the ID without brackets."""
+    return F.when(t.endswith("]") & t.contains("["), F.instr(_after_bracket(t), "]") == F.length(_after_bracket(t))).otherwise(F.lit(False))
+
+
+def _bracket_id(t: Column) -> Column:
+    return trim_space(F.substring_index(_after_bracket(t), "]", 1))
+
+
+def _bracket_base(t: Column) -> Column:
+    return trim_space(F.left(t, F.length(t) - F.length(_after_bracket(t)) - 1))
 
 
 def bracket_id_of_trimmed(t: Column) -> Column:
-    return F.when(trimmed_has_bracket_id(t), F.nullif(trim_space(F.regexp_extract(t, _BRACKET_ID, 2)), F.lit("")))
+    return F.when(trimmed_has_bracket_id(t), filled(_bracket_id(t)))
 
 
 def bracket_base_of_trimmed(t: Column) -> Column:
-    return F.when(trimmed_has_bracket_id(t), trim_space(F.regexp_extract(t, _BRACKET_ID, 1))).otherwise(t)
+    return F.when(trimmed_has_bracket_id(t), _bracket_base(t)).otherwise(t)
 
 
 def bracket_parts_of_trimmed(t: Column) -> Column:
     """``id`` and ``base`` of already-trimmed text that ends in ``[ID]``, empty ones as null; null for other text."""
-    def part(k: int) -> Column:
-        return F.nullif(trim_space(F.regexp_extract(t, _BRACKET_ID, k)), F.lit(""))
-
-    return F.when(trimmed_has_bracket_id(t), F.struct(part(2).alias("id"), part(1).alias("base")))
+    return F.when(trimmed_has_bracket_id(t), F.struct(filled(_bracket_id(t)).alias("id"), filled(_bracket_base(t)).alias("base")))
 
 
 def bracket_id(label: Column) -> Column:

@@ -68,9 +68,11 @@ def sum_trips(clean_daily: DataFrame) -> DataFrame:
 
     Stop fields stay as the agency gave them.  ``route_id``, ``route_name`` and ``direction``
     only tell whether any row had a value (true or null).  Clean rows lie together by file and
-    date, so nothing is shuffled, and later steps read stop-days instead of every trip.
+    date, so nothing is shuffled, and later steps read stop-days instead of every trip.  A file
+    is known by its name and dataset or by a number, ``file``.
     """
-    keys = ("dataset_name", "src_file", "dataset_id", "service_date", "day_type", "stop_id", "stop_name", "stop_lat", "stop_lon")
+    keys = [c for c in ("file", "dataset_name", "src_file", "dataset_id", "service_date", "day_type", "stop_id", "stop_name", "stop_lat", "stop_lon")
+            if c in clean_daily.columns]
     given = [F.max(F.when(F.col(c).isNotNull(), True)).alias(c) for c in ("route_id", "route_name", "direction")]
     return clean_daily.groupBy(*keys).agg(*_sums(), *given).drop("dataset_name", "src_file")
 

@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopcounts import config
 from stopcounts.functions import calendar as cal
 from stopcounts.functions import text
-from stopcounts.operators.deliveries import current_rows
+from stopcounts.operators.aggregate import sum_trips
+from stopcounts.operators.deliveries import FILE_KEYS, current_rows, latest_deliveries
 
 MEASURES = ("boardings", "alightings", "ridership")
 
@@ -102,6 +104,30 @@ def clean_daily_counts(stop_day_counts: DataFrame, registry: DataFrame, holidays
     return checked.where(F.col("reason").isNull()).select(*CLEAN_DAILY_COLUMNS)
 
 
+def clean_stop_days(stop_day_counts: DataFrame, registry: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The rows of :func:`clean_daily_counts` with the trips and routes of a file, stop and service date summed.
+
+    Rows are checked before they are shuffled, and carry a number for their file and a
+    hash for fields that only tell repeats apart.  Stop texts are cleaned after trips are summed.
+    """
+    files = _registered(latest_deliveries(stop_day_counts), registry, "inner").withColumn("file", F.monotonically_increasing_id())
+    files = config.materialize(files, stop_day_counts.sparkSession, "latest_deliveries")
+    valid = F.col("service_date").isNotNull() & ~text.trim_space(F.col("point_role")).eqNullSafe("T")
+    for m in MEASURES:
+        valid = valid & ~(F.col(m) < 0).eqNullSafe(True)
+    rows = stop_day_counts.where(valid).join(config.bounded_broadcast(files), [*FILE_KEYS, "loaded_at"])
+    given = ("route_id", "route_name", "direction")
+    # Nulls are hashed as such: a hash alone skips them, so that a value could move to the next field unseen.
+    told_apart = [F.struct(F.col(c).isNull(), F.col(c)) for c in (*given, "day_type", "trip_id", "point_role")]
+    rows = rows.select(
+        "file", "service_date", "src_line", "stop_id", "stop_name", "stop_lat", "stop_lon", *MEASURES,
+        *[F.when(F.col(c).isNotNull(), True).alias(c) for c in given], F.xxhash64(*told_apart).alias("rest"),
+    ).repartition("file", "service_date").distinct()
+    days = clean_stop_fields(sum_trips(rows)).where(F.col("stop_id").isNotNull() | F.col("stop_name").isNotNull())
+    days = days.join(config.bounded_broadcast(files.select("file", "dataset_id")), "file")
+    return cal.with_day_type(days, "service_date", holidays).drop("file", "_id_from_label")
+
+
 def quarantine_daily_counts(stop_day_counts: DataFrame, registry: DataFrame, holidays: DataFrame) -> DataFrame:
     """Rejected current daily rows with the first reason each fails."""
     checked = check_daily_rows(current_rows(stop_day_counts), registry, holidays)

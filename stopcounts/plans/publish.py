@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, Str
 
 from stopcounts import config
 from stopcounts.inputs import Inputs
-from stopcounts.operators import aggregate as agg
+from stopcounts.operators import standardize as std
 from stopcounts.plans import release as rel
 from stopcounts.sinks import files
 
@@ -46,10 +46,8 @@ def staged_inputs(spark: SparkSession, t: Inputs) -> rel.Standardized:
     instead of recomputing the deduplication shuffles, and their plans start
     from a plain Parquet scan.  Daily rows are stored with their trips summed.
     """
-    s = rel.standardize(t)
-    shapes = {name: getattr(s, name) for name in s.SHAPES}
-    shapes["daily"] = agg.sum_trips(shapes["daily"])
-    return rel.Standardized(t, {name: config.materialize(df, spark, name) for name, df in shapes.items()})
+    s = rel.Standardized(t, {"daily": std.clean_stop_days(t.stop_day_counts, t.registry, t.holidays)})
+    return rel.Standardized(t, {name: config.materialize(getattr(s, name), spark, name) for name in s.SHAPES})
 
 
 def publish_release(spark: SparkSession, t: Inputs, root: str) -> dict[str, DataFrame]:

@@ -111,6 +111,23 @@ def test_validation_reasons_and_cleaning(spark):
     assert clean.count() == 2
 
 
+def test_stop_days_equal_summed_clean_rows(spark):
+    # Made-up delivery: rejected rows, repeats, a redelivery, and lines that differ in one unused field only.
+    rows = [
+        daily_row(1, D(2025, 8, 4), 1.0, 1.0), daily_row(1, D(2025, 8, 4), 1.0, 1.0), daily_row(1, D(2025, 8, 4), 1.0, 1.0, trip="t2"),
+        daily_row(1, D(2025, 8, 4), 1.0, 1.0, trip=None), daily_row(1, D(2025, 8, 4), 1.0, 1.0, trip=None, point_role="t1"),
+        daily_row(2, None, 1.0, 1.0), daily_row(3, D(2025, 8, 4), 8.0, None, point_role=" T "), daily_row(4, D(2025, 8, 4), 1.0, 1.0, stop_id=" ", name=None),
+        daily_row(5, D(2025, 8, 4), -1.0, 1.0), daily_row(6, D(2025, 8, 9), 2.0, None, stop_id=None, name=" Élm St [ 0042 ] ", route_id=None, direction="N"),
+        daily_row(7, D(2025, 8, 4), 3.0, 1.0, src_file="g.csv", loaded_at=TS(2025, 1, 1)), daily_row(8, D(2025, 8, 5), 4.0, 1.0, src_file="g.csv", loaded_at=TS(2025, 2, 1)),
+        daily_row(9, D(2025, 8, 4), 1.0, 1.0, dataset_name="unknown"),
+    ]
+    given = (spark.createDataFrame(rows, DAILY_SCHEMA), registry(spark, ["ds"]), holidays(spark, [D(2025, 8, 5)]))
+    days = std.clean_stop_days(*given)
+    want = agg.sum_trips(std.clean_daily_counts(*given))
+    assert sorted(map(str, days.select(want.columns).collect())) == sorted(map(str, want.collect()))
+    assert {(r.stop_id, r.day_type): r.boardings for r in days.collect()} == {("S1", "weekday"): 4.0, ("0042", "weekend"): 2.0, ("S1", "holiday"): 4.0}
+
+
 def test_total_divided_by_days_of_type(spark):
     periods = spark.createDataFrame([
         ("X", D(2024, 7, 1), D(2025, 6, 30), "all", "S1", 730.0),
